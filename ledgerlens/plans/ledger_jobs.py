@@ -234,3 +234,36 @@ def top_series_job(spark: SparkSession, folder: str) -> DataFrame:
 def dense_trend_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     payments = ledger(spark, folder)
     return R.dense_trend_matrix(R.yearly_series(payments, "by_category", category=busiest(payments, "category")))
+
+
+# -- screens -----------------------------------------------------------------------
+
+
+def explorer_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    from .views import as_rows, explorer_view
+
+    payments = ledger(spark, folder)
+    fixes = read_table(spark, folder, "name_fixes")
+    return as_rows(explorer_view(payments, fixes, **_explorer_filters(payments)))
+
+
+def drilldown_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    from .views import as_rows, drilldown_view
+
+    payments = ledger(spark, folder)
+    return as_rows(drilldown_view(payments, _drill_scope(payments)))
+
+
+def reports_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    from .views import as_rows, reports_view
+
+    payments = ledger(spark, folder)
+    return as_rows(reports_view(payments, "by_buyer", buyer=busiest(payments, "buyer")))
+
+
+def anomalies_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    from .views import anomalies_view, as_rows
+
+    out = new_output(spark, "anomaly-tables")
+    tables = build_anomalies(ledger(spark, folder), f"{out}/yearly", f"{out}/flagged")
+    return as_rows(anomalies_view(tables.flagged, tables.yearly))
