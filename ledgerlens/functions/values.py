@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from ..schema import EMPTY_CATEGORY
 
-# Leading and trailing white space, as stripped from amount text before reading it.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends of amount and date text before reading it.
+_SPACES = " \t\n\r\x0b\x0c"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INFINITY = float("inf")
@@ -28,7 +28,7 @@ def amount_value(text: Column) -> Column:
     space, NaN, infinity, empty text) gives null, and so does a value too large for
     a double. The line itself is kept; only its value is null.
     """
-    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
+    trimmed = F.btrim(text, F.lit(_SPACES))
     parsed = F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
     return F.when(F.abs(parsed) < F.lit(_INFINITY), parsed)
 
@@ -64,7 +64,7 @@ def in_range(date: Column, start, end) -> Column:
 
 def text_date(text: Column) -> Column:
     """Read 'yyyy-MM-dd' or 'dd.MM.yyyy' text as a date, else null."""
-    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
+    trimmed = F.btrim(text, F.lit(_SPACES))
     iso = F.when(trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(trimmed, "yyyy-MM-dd"))
     dotted = F.when(trimmed.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.try_to_date(trimmed, "dd.MM.yyyy"))
     return F.coalesce(iso, dotted)
