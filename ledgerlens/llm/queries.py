@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.context import new_output
 from ..sources.tables import read_table
-from . import mixing, packing, personal_data, quality_rules, simhash
+from . import (
+    licenses, mixing, packing, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, vector_links, warc,
+)
 from .common import own_columns, stored
 
 
@@ -57,3 +60,44 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(plain, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat an earlier document's, with their places in the original text."""
+    docs = own_columns(read_table(spark, folder, "documents"), "doc_id", "text")
+    return repeated_passages.repeated_passages(docs)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document."""
+    return licenses.find_licenses(own_columns(read_table(spark, folder, "documents"), "doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's close others of its label, and whether it stands for its group."""
+    found = vector_links.near_vectors(own_columns(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from WARC archives: its full payload's size and digest, and what it repeats."""
+    path = new_output(spark, "warc")
+    warc.write_archives(own_columns(read_table(spark, folder, "pages"), "page_id", "url", "html"), path)
+    page = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
+    found = stored(warc.captures(warc.read_records(spark, path)).select(
+        page.alias("page_id"), "response.id", "response.refers_to", F.col("response.type").alias("record_type"),
+        "response.payload_digest", "response.payload_bytes"), "warc-captures")
+    first = found.where("record_type = 'response'").select(
+        F.col("id").alias("first_id"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
+    return found.join(first, F.col("refers_to") == F.col("first_id"), "left").select(
+        "page_id", F.coalesce("first_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        F.col("first_page").alias("refers_to"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of good quality; a fifth of the documents, by a checksum of the id, is never learned from."""
+    docs = own_columns(read_table(spark, folder, "documents"), "doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    model = quality_classifier.fit(docs, read_table(spark, folder, "labels").where(fold != 0))
+    return quality_classifier.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
