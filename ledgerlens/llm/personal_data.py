@@ -41,11 +41,13 @@ INVISIBLE = "­​‌‍⁠﻿"
 NUMBERS = {w: str(i) for i, w in enumerate(("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))} | {"oh": "0"}
 
 _NUMBER = "(?:" + "|".join(NUMBERS) + ")"
+#: Where "at" and "dot" stand without brackets, the host must end in one of these to be told from prose.
+_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ -])?(?<![^\W_]){_NUMBER}(?:(?:[ -]|{_DOT}){_NUMBER}){{3,}}(?![^\W_]))"
     r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
-    rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z]))"
+    rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*?{_DOT}(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<letter>[{''.join(map(re.escape, LOOKALIKES))}{INVISIBLE}])", re.I)
 _INSIDE = re.compile(rf"({_DOT})|plus|{_NUMBER}", re.I)

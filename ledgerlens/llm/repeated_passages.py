@@ -1,7 +1,7 @@
 """Removing passages that documents share, wherever they stand.
 
 Texts are cut into short units: at line ends, and within a line after words that a hash
-picks, about one in six. As the words themselves decide, a passage is cut the same way
+picks, about one in four. As the words themselves decide, a passage is cut the same way
 wherever it was pasted, also in the middle of a line. Units are compared in lower case and
 without punctuation. Of equal units in the whole corpus, the first by document id and place
 stays. Runs of later ones make up repeated passages; those of `min_words` or more go.
@@ -57,7 +57,7 @@ def _units(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.RecordB
         ], ["doc_id", "at", "words", "start", "end", "digest"])
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 20, every: int = 6) -> DataFrame:
+def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", min_words: int = 25, every: int = 4) -> DataFrame:
     """Passages to remove: doc_id, start, end, words, and `kept_in`, the document that keeps the first unit."""
     rows = docs.where(docs[key].isNotNull()).select(docs[key].cast("long"), docs[text].cast("string"))
     units = rows.mapInArrow(lambda batches: _units(batches, every), UNITS)
