@@ -37,11 +37,11 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_export_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.profile_files(landing.examine_files(_files(spark, folder)))
+    return landing.profile_files(_files(spark, folder))
 
 
 def expand_archives_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.archive_contents(landing.examine_files(_files(spark, folder)))
+    return landing.archive_contents(_files(spark, folder))
 
 
 def triage_export_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,15 +53,15 @@ def normalize_export_headers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_delimited_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.parsed_lines(_facts(spark, folder), ingest.DELIMITED)
+    return landing.parsed_lines(landing.examine_files(_files(spark, folder)), ingest.DELIMITED)
 
 
 def parse_json_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.parsed_lines(_facts(spark, folder), ingest.JSON)
+    return landing.parsed_lines(landing.examine_files(_files(spark, folder)), ingest.JSON)
 
 
 def parse_workbook_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.parsed_lines(_facts(spark, folder), ingest.WORKBOOK)
+    return landing.parsed_lines(landing.examine_files(_files(spark, folder)), ingest.WORKBOOK)
 
 
 def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.file_report(_facts(spark, folder))
+    return landing.file_report(landing.examine_files(_files(spark, folder)))
 
 
 def write_month_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +94,9 @@ def rebuild_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month windows of all valid requests; those that end before they start are written beside them."""
     requests = read_table(spark, folder, "load_requests")
-    invalid = windows.invalid_requests(requests).count()
-    if invalid:
-        import logging
-
-        logging.getLogger(__name__).warning("%d load requests end before they start", invalid)
+    windows.invalid_requests(requests).write.parquet(f"{new_output(spark, 'month-windows')}/invalid_requests")
     return windows.month_windows(requests)
 
 
