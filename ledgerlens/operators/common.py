@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.context import output_root
 from ..session import shuffle_partitions
 
 # Largest offset + page size served by a top-k; deeper pages use a distributed numbering.
@@ -45,8 +46,10 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     """
     spark = df.sparkSession
     parts = shuffle_partitions(spark)
+    output_root(spark)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    # Ranges come from a sample, so a second run could cut them elsewhere: count and number one stored copy.
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
