@@ -96,13 +96,13 @@ def facet_labels(counts: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def scope_by_selection(payments: DataFrame, buyer: str | None = None, category: str | None = None) -> DataFrame:
-    """Exact buyer match and category-label match ('(empty)' selects null categories)."""
+    """Exact buyer match and category-label match: '(empty)' selects null categories and those stored by that name."""
     out = payments
     if buyer is not None:
         out = out.where(F.col("buyer") == buyer)
     if category is not None:
         if category == EMPTY_CATEGORY:
-            out = out.where(F.col("category").isNull())
+            out = out.where(F.col("category").isNull() | (F.col("category") == EMPTY_CATEGORY))
         else:
             out = out.where(F.col("category") == category)
     return out

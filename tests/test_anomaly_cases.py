@@ -134,3 +134,25 @@ def test_deep_pages_number_the_whole_order(spark):
     expected = sorted(((r.k, r.id) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(r.k, r.id) for r in sorted(numbered, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in numbered) == list(range(1, 5001))
+
+
+def test_positions_hold_when_rows_have_columns_outside_the_order(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import common
+
+    df = spark.range(0, 300000, 1, 7).select(F.xxhash64("id").alias("k"), F.rand().alias("other"), "id")
+    numbered = common.with_positions(df, [F.col("k").asc()])
+    total = numbered.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(total) == (300000, 1, 300000)
+    pairs = numbered.select("position", "k").orderBy("position").toPandas()
+    assert pairs.k.is_monotonic_increasing
+
+
+def test_exported_numbers_have_no_exponent(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.plans.anomaly_tables import plain_number
+
+    rows = spark.createDataFrame([(4.0e7,), (100.0,), (-0.5,), (0.0,), (1234567890.25,), (None,)], "v double")
+    assert [r[0] for r in rows.select(plain_number(F.col("v"))).collect()] == ["40000000", "100", "-0.5", "0", "1234567890.25", None]
