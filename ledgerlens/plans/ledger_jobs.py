@@ -17,6 +17,7 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
+from ..operators import review
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
 from .context import busiest, ledger, new_output
@@ -56,6 +57,16 @@ def flag_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     return _flags(spark, folder)
 
 
+def anomaly_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice lines behind every flagged change."""
+    return review.explain_anomalies(ledger(spark, folder), _flags(spark, folder))
+
+
+def year_to_date_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The running year of every series against the same part of the year before."""
+    return review.year_to_date_changes(ledger(spark, folder))
+
+
 def build_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output(spark, "anomaly-tables")
     tables = build_anomalies(ledger(spark, folder), f"{out}/yearly", f"{out}/flagged")
