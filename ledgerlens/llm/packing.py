@@ -16,6 +16,7 @@ Repeated rows and null ids are packed row by row. An empty table gives no pieces
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -63,12 +64,23 @@ class WordTokens:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
+        """Adds new words. The many small lists made here hold no cycles, so looking for those would only cost time."""
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            self._add(words)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _add(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
         parts = [self.WORD(t) for t in texts]
         letters = list({m[1] for m in parts if m and m[1].islower() and is_normalized("NFC", m[1])})
-        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(letters))
-        mapped = as_bytes[0][0].split("\u010a") if letters else []
-        known = {w: [t.id for t in self.model.tokenize(m)] for w, m in zip(letters, mapped)}
+        accented = [w for w in letters if not w.isascii()]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(accented)) if accented else [("",)]
+        mapped = dict(zip(accented, as_bytes[0][0].split("\u010a")))  # plain letters stand for themselves
+        known = {w: [t.id for t in self.model.tokenize(mapped.get(w, w))] for w in letters}
         marks = {m[2]: self._whole(m[2]) for m in parts if m and m[2]} | {None: []}
         ids = [known[m[1]] + marks[m[2]] if m and m[1] in known else self._whole(t) for t, m in zip(texts, parts)]
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
