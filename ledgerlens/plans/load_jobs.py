@@ -10,10 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions import amount_of
 from ..operators import anomalies as A
 from ..sources import landing
 from ..sources.tables import read_table
-from . import ingest, refresh, windows
+from . import ingest, refresh, update, windows
 from .anomaly_tables import build_anomalies
 from .context import ledger, new_output
 
@@ -90,6 +91,17 @@ def rebuild_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_anomalies(payments, f"{out}/yearly", f"{out}/flagged").flagged
 
 
+def update_from_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments table after loading all landed files into it; its anomaly tables are rebuilt beside it."""
+    out = new_output(spark, "update")
+    payments = ledger(spark, folder)
+    refresh.LedgerRefresher(spark, f"{out}/payments", f"{out}/state").initialise(payments.withColumn("amount", amount_of(payments)))
+    requests = read_table(spark, folder, "load_requests")
+    table = update.update_from_exports(requests, _files(spark, folder), f"{out}/payments", f"{out}/work").table
+    build_anomalies(table, f"{out}/yearly", f"{out}/flagged")
+    return table
+
+
 # -- planning ------------------------------------------------------------------------
 
 
