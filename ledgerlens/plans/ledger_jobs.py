@@ -17,7 +17,7 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
-from ..operators import review
+from ..operators import review, suppliers
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
 from .context import busiest, ledger, new_output
@@ -247,6 +247,33 @@ def dense_trend_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.dense_trend_matrix(R.yearly_series(payments, "by_category", category=busiest(payments, "category")))
 
 
+# -- suppliers ---------------------------------------------------------------------
+
+
+def _unified_names(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Unified names, written once and read back, as several joins use them."""
+    suppliers.unify_names(ledger(spark, folder), read_table(spark, folder, "name_fixes")).write.parquet(f"{out}/names")
+    return spark.read.parquet(f"{out}/names")
+
+
+def unify_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name with its unified one; the payments table with unified names is written beside it."""
+    out = new_output(spark, "unified")
+    names = _unified_names(spark, folder, out)
+    suppliers.with_unified_names(ledger(spark, folder), names).write.parquet(f"{out}/payments")
+    return names
+
+
+def vendor_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = _unified_names(spark, folder, new_output(spark, "vendor-concentration"))
+    return suppliers.vendor_concentration(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor")))
+
+
+def double_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = _unified_names(spark, folder, new_output(spark, "double-payments"))
+    return suppliers.double_payments(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor")))
+
+
 # -- screens -----------------------------------------------------------------------
 
 
