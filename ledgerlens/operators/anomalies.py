@@ -176,13 +176,6 @@ def rank_anomalies(flagged: DataFrame, year: int | None = None, direction: str |
     return rows.select("rank", *FLAGGED_COLUMNS), info
 
 
-def ranked_anomalies(flagged: DataFrame, year: int | None = None, direction: str | None = None,
-                     dimension: str | None = None, value: str | None = None) -> DataFrame:
-    """Every filtered flag in ranking order with its rank, for exports."""
-    scoped = filter_anomalies(flagged, year, direction, dimension, value)
-    return with_positions(scoped, ranking_order(), "rank")
-
-
 def anomaly_history(flagged: DataFrame, yearly: DataFrame) -> DataFrame:
     """Each flag with its series' yearly totals as a year-ordered list; null totals show as 0.
 
@@ -238,9 +231,10 @@ def anomaly_filter_values(flagged: DataFrame, dimension: str = "category", limit
     """Choices for the anomaly filters: flagged years, and the first values of one dimension."""
     if dimension not in NAME_DIMENSIONS:
         raise ValueError(f"unknown dimension {dimension!r}")
-    years = flagged.select(F.col("year")).distinct()
-    year_rows = top_k(years, [F.col("year").asc()], 10_000).select(
-        F.lit("year").alias("facet"), "position", F.col("year").cast("string").alias("value")
+    years = flagged.select("year").distinct()  # as few as the calendar has, so one task can number them
+    year_rows = years.select(
+        F.lit("year").alias("facet"), F.row_number().over(Window.orderBy("year")).alias("position"),
+        F.col("year").cast("string").alias("value"),
     )
     names = flagged.select(F.col(dimension).alias("value")).where(F.col("value").isNotNull()).distinct()
     name_rows = top_k(names, [F.col("value").asc()], limit).select(F.lit(dimension).alias("facet"), "position", "value")

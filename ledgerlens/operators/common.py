@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans.context import output_root
@@ -20,9 +20,6 @@ from ..session import shuffle_partitions
 # Largest offset + page size served by a top-k; deeper pages use a distributed numbering.
 TOP_K_LIMIT = 100_000
 
-# Largest number of rows broadcast to every executor by `broadcast_if_small`.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position", dtype: str = "int") -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in column `name`.
@@ -73,6 +70,10 @@ class PageInfo:
     def last(self) -> int:
         return self.page * self.page_size
 
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """One row (row_count, pages, page)."""
+        return spark.createDataFrame([(self.row_count, self.pages, self.page)], "row_count long, pages long, page long")
+
 
 def clamp_page_size(page_size: int | None, default: int, low: int | None, high: int | None) -> int:
     size = default if page_size is None else int(page_size)
@@ -115,19 +116,12 @@ def page_rows(df: DataFrame, order: list[Column], info: PageInfo, name: str = "p
 
 
 def paged(df: DataFrame, order: list[Column], page: int | None, page_size: int, at_least_one: bool,
-          name: str = "position") -> tuple[DataFrame, PageInfo]:
-    """Count the rows (one action), clamp the page and return its rows."""
-    info = page_numbers(df.count(), page, page_size, at_least_one)
+          name: str = "position", row_count: int | None = None) -> tuple[DataFrame, PageInfo]:
+    """Clamp the page and return its rows; they are counted first (one action) unless `row_count` is given."""
+    info = page_numbers(df.count() if row_count is None else row_count, page, page_size, at_least_one)
     return page_rows(df, order, info, name), info
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast when it has at most `max_rows` rows, else leave it to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ascending_all(columns: list[str]) -> list[Column]:
     """Ascending order on every column, nulls last: a full tie-break."""
     return [F.col(c).asc_nulls_last() for c in columns]

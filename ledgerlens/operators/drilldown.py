@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import amount_of, in_year, payment_year
 from ..schema import DRILL_CHILDREN, LEDGER_COLUMNS, NAME_DIMENSIONS
-from .common import PageInfo, clamp_page_size, paged, top_k, with_positions
+from .common import PageInfo, clamp_page_size, paged, top_k
 from .explore import record_order
 
 BREAKDOWN_LIMIT = 500
@@ -128,12 +128,3 @@ def yearly_totals_all_parents(payments: DataFrame, parent: str = "buyer") -> Dat
     return lines.groupBy(F.col(parent).alias("parent_value"), payment_year(F.col("payment_date")).alias("year")).agg(
         F.coalesce(F.sum(amount_of(payments)), F.lit(0.0)).alias("net")
     )
-
-
-_EXPORT_ORDER_COLUMNS = list(LEDGER_COLUMNS)
-
-
-def export_rows(payments: DataFrame, scope: DrillScope) -> DataFrame:
-    """All six columns of the scope's lines, numbered newest first, for a full export."""
-    lines = scope_lines(payments, scope).select(*LEDGER_COLUMNS)
-    return with_positions(lines, record_order(_EXPORT_ORDER_COLUMNS))

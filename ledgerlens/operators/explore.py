@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import amount_of, category_label, count_label, equals_or_true, in_year, negative_part, payment_year, positive_part
+from ..functions import amount_of, count_label, equals_or_true, in_year, negative_part, payment_year, positive_part
 from ..schema import EMPTY_CATEGORY, LEDGER_COLUMNS, NAME_DIMENSIONS
 from .common import PageInfo, clamp_page_size, page_info_frame, paged, top_k
 
@@ -139,11 +139,11 @@ def record_order(columns: list[str]) -> list[Column]:
 
 def newest_records_page(payments: DataFrame, year: int | None = None, buyer: str | None = None,
                         vendor: str | None = None, category: str | None = None, page: int | None = 1,
-                        page_size: int | None = 50) -> tuple[DataFrame, PageInfo]:
-    """One page of filtered lines, newest first, numbered over the whole order."""
+                        page_size: int | None = 50, row_count: int | None = None) -> tuple[DataFrame, PageInfo]:
+    """One page of filtered lines, newest first, numbered over the whole order; `row_count` saves counting them."""
     size = clamp_page_size(page_size, 50, 1, None)
     lines = filter_payments(payments, year, buyer, vendor, category).select(*LEDGER_COLUMNS)
-    rows, info = paged(lines, record_order(list(LEDGER_COLUMNS)), page, size, at_least_one=False)
+    rows, info = paged(lines, record_order(list(LEDGER_COLUMNS)), page, size, at_least_one=False, row_count=row_count)
     return rows.select("position", *LEDGER_COLUMNS), info
 
 
@@ -153,7 +153,3 @@ def page_info(payments: DataFrame, year: int | None = None, buyer: str | None =
     size = clamp_page_size(page_size, 50, 1, None)
     lines = filter_payments(payments, year, buyer, vendor, category)
     return page_info_frame(lines, page, size, at_least_one=False)
-
-
-def label_categories(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("category", category_label(F.col("category")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import amount_of, category_label, in_year, negative_part, payment_year, positive_part
+from ..plans.context import stored
 from .common import top_k, with_positions
 from .explore import scope_by_selection
 
@@ -104,9 +105,10 @@ def top_series(series: DataFrame, n: int = TOP_SERIES) -> DataFrame:
 def dense_trend_matrix(series: DataFrame, n: int = TOP_SERIES) -> DataFrame:
     """Top series against every year of the scope, with 0 where a series has no row.
 
-    The list of distinct years is bounded by the calendar, so it is fetched and laid
+    `series` is stored first, so that the payments are read and summed only once. The list of distinct years is bounded by the calendar, so it is fetched and laid
     out as literals; the top series are at most `n` rows.
     """
+    series = stored(series, "yearly-series")
     top = top_series(series, n).select("series")
     years = sorted(r["year"] for r in series.select("year").distinct().collect())
     if not years:

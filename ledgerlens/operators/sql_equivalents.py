@@ -275,7 +275,10 @@ SELECT t.series, y.year, coalesce(s.net, 0) AS net
 FROM t CROSS JOIN y LEFT JOIN s ON s.series = t.series AND s.year = y.year
 """
 
+EXPORT_PAYMENTS_SQL = "SELECT payment_date, buyer, vendor, category, invoice_no, amount FROM ledger_lines"
+
 BY_QUERY = {
+    "export_payments": EXPORT_PAYMENTS_SQL,
     "series_years": SERIES_YEARS_SQL,
     "year_over_year": YEAR_OVER_YEAR_SQL,
     "series_statistics": SERIES_STATISTICS_SQL,

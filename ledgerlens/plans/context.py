@@ -31,6 +31,17 @@ def new_output(spark: SparkSession, name: str) -> str:
     return run_folder(f"{output_root(spark).rstrip('/')}/outputs", name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a fresh output folder and read back.
+
+    For small results that several steps use: they aren't computed again, and Spark knows
+    their size when it chooses how to join them.
+    """
+    path = new_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ledger_lines")
 

@@ -21,6 +21,7 @@ from ..operators import review, suppliers
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
 from .context import busiest, ledger, new_output
+from .payment_export import export_payments
 
 # Year used by jobs that demonstrate a year filter.
 DEMO_YEAR = 2024
@@ -79,9 +80,9 @@ def rank_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    payments = ledger(spark, folder)
-    yearly = A.series_years(payments)
-    return A.anomaly_history(A.flag_anomalies(A.score_series(yearly)), yearly)
+    out = new_output(spark, "anomaly-tables")
+    tables = build_anomalies(ledger(spark, folder), f"{out}/yearly", f"{out}/flagged")
+    return A.anomaly_history(tables.flagged, tables.yearly)
 
 
 def anomaly_summary_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +117,11 @@ def filter_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     return E.filter_payments(payments, **_explorer_filters(payments))
 
 
+def export_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ledger, written as text files and read back from them."""
+    return export_payments(ledger(spark, folder), new_output(spark, "payments-csv"))
+
+
 def explorer_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     payments = ledger(spark, folder)
     return E.totals(E.filter_payments(payments, **_explorer_filters(payments)))

@@ -142,6 +142,14 @@ def refresh_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresher.apply(_batches(spark, folder)).table
 
 
+def refresh_month_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines removed and added per month by applying all refresh batches, which writes the refreshed table."""
+    out = new_output(spark, "refresh")
+    refresher = refresh.LedgerRefresher(spark, f"{out}/payments", f"{out}/state")
+    refresher.initialise(ledger(spark, folder))
+    return refresher.apply(_batches(spark, folder)).report
+
+
 def refresh_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_rejects(_batches(spark, folder))
 

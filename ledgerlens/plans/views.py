@@ -15,7 +15,7 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
-from ..operators.common import page_info_frame
+from .context import stored
 
 
 def as_rows(bundle) -> DataFrame:
@@ -41,16 +41,17 @@ class ExplorerView:
 
 def explorer_view(payments: DataFrame, fixes: DataFrame | None = None, year=None, buyer=None, vendor=None,
                   category=None, page=1, page_size=50) -> ExplorerView:
-    lines = E.filter_payments(payments, year, buyer, vendor, category)
+    totals = stored(E.totals(E.filter_payments(payments, year, buyer, vendor, category)), "explorer-totals")
     facets = E.facet_counts(payments, year, buyer, vendor, category)
     if fixes is not None:
         facets = E.facet_labels(facets, fixes)
-    records, _ = E.newest_records_page(payments, year, buyer, vendor, category, page, page_size)
+    found = totals.first()["row_count"]
+    records, info = E.newest_records_page(payments, year, buyer, vendor, category, page, page_size, row_count=found)
     return ExplorerView(
-        totals=E.totals(lines),
+        totals=totals,
         facets=facets,
         records=records,
-        page_info=E.page_info(payments, year, buyer, vendor, category, page, page_size),
+        page_info=info.frame(payments.sparkSession),
         years=E.available_years(payments),
     )
 
@@ -65,12 +66,11 @@ class DrilldownView:
 
 def drilldown_view(payments: DataFrame, scope: D.DrillScope, page=1, page_size=100) -> DrilldownView:
     records, info = D.drill_records_page(payments, scope, page, page_size)
-    summary = page_info_frame(D.drill_records(payments, scope), info.page, info.page_size, at_least_one=True)
     return DrilldownView(
         yearly=D.drill_yearly_totals(payments, scope),
         breakdown=D.drill_breakdown(payments, scope),
         records=records,
-        page_info=summary,
+        page_info=info.frame(payments.sparkSession),
     )
 
 
@@ -111,12 +111,10 @@ class AnomaliesView:
 def anomalies_view(flagged: DataFrame, yearly: DataFrame, year=None, direction=None, dimension="category",
                    value=None, page=1, page_size=100) -> AnomaliesView:
     rows, info = A.rank_anomalies(flagged, year, direction, dimension, value, page, page_size)
-    summary = page_info_frame(A.filter_anomalies(flagged, year, direction, dimension, value), info.page,
-                              info.page_size, at_least_one=True)
     return AnomaliesView(
         page=rows,
         history=A.anomaly_history(rows.drop("rank"), yearly),
-        page_info=summary,
+        page_info=info.frame(flagged.sparkSession),
         filter_values=A.anomaly_filter_values(flagged, dimension),
         summary=A.anomaly_summary(flagged, dimension, value),
     )
