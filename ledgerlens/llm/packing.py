@@ -81,7 +81,7 @@ class WordTokens:
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(accented)) if accented else [("",)]
         mapped = dict(zip(accented, as_bytes[0][0].split("\u010a")))  # plain letters stand for themselves
         known = {w: [t.id for t in self.model.tokenize(mapped.get(w, w))] for w in letters}
-        marks = {m[2]: self._whole(m[2]) for m in parts if m and m[2]} | {None: []}
+        marks = {x: self._whole(x) for x in {m[2] for m in parts if m and m[2]}} | {None: []}
         ids = [known[m[1]] + marks[m[2]] if m and m[1] in known else self._whole(t) for t, m in zip(texts, parts)]
         self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
