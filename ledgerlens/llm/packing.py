@@ -1,14 +1,17 @@
 """Packing documents into fixed-length token sequences, related texts together.
 
-Documents are read in shards of bounded size. A shard's inverted index scores, by BM25, how
-related its documents are. A window starts with a seed document and is filled greedily with
-the seed's best unused neighbours; the last one is cut where the window ends, and its rest
+BM25 says how related documents are. Its document counts and mean length come from the whole
+table. Every document is then sent to a group named by a rare word that it shares with at
+least `COMPANY` documents, so related ones meet wherever they stood. Groups are read in shards
+of bounded size. A window starts with a seed document and is filled greedily with the seed's
+best unused neighbours of its shard; the last one is cut where the window ends, and its rest
 seeds the next window. So windows are full, and what lies in one window shares rare words.
 What remains at a shard's end is cut into sequences whose lengths are powers of two, which
 need no padding.
 
-Shards never leave the task that reads them: no shuffle, and no document, source or word
-that many rows share can crowd a task.
+A group of many documents, such as copies, is dealt out in pieces, so that no document or word
+that many rows share can crowd a task. Related documents whose rare words name different
+groups meet only if the groups share a shard.
 
 Odd input: a null text counts as empty, and an empty document holds the end token alone.
 Repeated rows and null ids are packed row by row. An empty table gives no pieces.
@@ -24,12 +27,26 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from .byte_text import SPREAD, blocks, chained, mixed, runs
+
 WINDOW = 4096
+#: The usual constants of BM25: how soon repeats of a word stop counting, and how much a text's length does.
+K1, B = 1.2, 0.75
+#: A document's group is named by its rarest word that so many documents share.
+COMPANY = 32
+#: Larger groups are dealt out in pieces of about so many documents.
+PIECE = 128
+#: In tables of word counts, these stand for all documents and for all their words.
+DOCUMENTS, WORDS = 0, 1
+#: Bytes of words: letters in lower case, digits and all of other scripts; zero parts words.
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 0 for c in range(256)], np.uint8)
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -87,8 +104,8 @@ class WordTokens:
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Word codes of all texts in a row, words per text, ids in a row, ids per text."""
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and ids per text."""
         joining = [m.encode() for m in self.JOINING]
         words = [(t if any(m in t for m in joining) else t.lower()).split() for t in texts]
         self._learn(list(set(chain.from_iterable(words)).difference(self.codes)))
@@ -99,39 +116,108 @@ class WordTokens:
         starts = (np.cumsum(self.sizes) - self.sizes)[codes]
         ids = self.ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
         per_text = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(count)])])
-        return codes, count, ids, per_text
+        return ids, per_text
+
+
+#: Weights are 16-bit floats, in the order of Terms.
+WEIGHED = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("group", pa.int64()), ("piece", pa.int64()), ("weights", pa.binary())])
+
+
+class Terms:
+    """The different words of texts, by text: hashes, times, words per text `sizes`, and `length` with repeats."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        low, n = LOWER[data], len(offsets) - 1
+        starts, ends = runs(low > 0, offsets)
+        size = ends - starts
+        words = np.maximum(chained(low[low > 0], np.cumsum(size) - size, size), np.uint64(WORDS + 1))
+        names, codes = np.unique(words, return_inverse=True)
+        doc = np.searchsorted(offsets, starts, "right") - 1
+        pairs, self.times = np.unique(doc * max(len(names), 1) + codes, return_counts=True)
+        of, self.codes = np.divmod(pairs, max(len(names), 1))
+        self.names, self.of = names, of
+        self.sizes, self.length = np.bincount(of, minlength=n), np.bincount(doc, minlength=n)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each part hold each word, from (part, text)."""
+    for parts, data, offsets in blocks(batches, 8 << 20):
+        parts = parts.to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
+        for a, b in zip(edges, edges[1:]):
+            terms = Terms(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            word = np.concatenate([np.array([DOCUMENTS, WORDS], np.uint64), terms.names])
+            n = np.concatenate([[b - a, terms.length.sum()], np.bincount(terms.codes, minlength=len(terms.names))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(word), parts[a])), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["part", "word", "n"])
+
+
+def weigh(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """The documents of one part with their group, its piece, and the BM25 weight of each of their words."""
+    docs = docs.combine_chunks()
+    known = counts["word"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, spread = known[order], counts["n"].to_numpy()[order]
+
+    def found(words: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.ones(len(words), np.int64)
+        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        return np.where(known[at] == words, spread[at], 1)
+
+    out = []
+    for batch in docs.to_batches():
+        _, data, offsets = next(blocks(iter([batch.select(["part", "text"])]), 1 << 62))
+        terms = Terms(data, offsets)
+        total, words = found(np.array([DOCUMENTS, WORDS], np.uint64)).tolist()
+        df = found(terms.names)[terms.codes]
+        length = terms.length[terms.of] * (total / max(words, 1))
+        weight = np.log1p((np.maximum(total - df, 0) + 0.5) / (df + 0.5)) * terms.times * (K1 + 1) / (terms.times + K1 * (1 - B + B * length))
+
+        group, size = np.zeros(len(batch), np.uint64), np.full(len(batch), total)
+        some, hashes = np.flatnonzero(terms.sizes), terms.names[terms.codes]
+        if len(some):
+            first = (np.cumsum(terms.sizes) - terms.sizes)[some]
+            # From `COMPANY` documents up the rarest word, else the one that most share; words of one document name no group.
+            rank = np.where(df >= COMPANY, df, np.where(df > 1, (2 << 40) - df, 2 << 40))
+            best = np.minimum.reduceat(rank, first)
+            names = np.where(rank == np.repeat(best, terms.sizes[some]), hashes, np.uint64(2 ** 64 - 1))
+            shared = best < 2 << 40
+            group[some[shared]] = np.minimum.reduceat(names, first)[shared]
+            size[some[shared]] = np.where(best > 1 << 40, (2 << 40) - best, best)[shared]
+        spot = mixed(np.arange(len(batch), dtype=np.uint64) + np.uint64(batch["part"][0].as_py()) * SPREAD)
+        piece = spot % np.maximum(-(-size // PIECE), 1).astype(np.uint64)
+        ends = np.concatenate([[0], np.cumsum(terms.sizes)]) * 2
+        weights = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(weight.astype("<f2"))])
+        out.append(pa.Table.from_arrays(
+            [batch["doc_id"], batch["text"], pa.array(group.view(np.int64)), pa.array(piece.astype(np.int64)), weights.cast(pa.binary())],
+            WEIGHED.names))
+    return pa.concat_tables(out) if out else WEIGHED.empty_table()
 
 
 class Related:
-    """BM25 over the documents of one shard, given their words in a row.
+    """BM25 over the documents of one shard, given their different words and the weights of these in a row.
 
-    Words in over a tenth of the documents say little about what a text is about and would
-    make up most of the index; they are left out, as are words of one document only.
+    Words in over a tenth of the shard's documents are left out.
     """
 
-    def __init__(self, codes: np.ndarray, count: np.ndarray, k1: float = 1.2, b: float = 0.75):
-        n = len(count)
-        doc = np.repeat(np.arange(n), count)
-        names, terms = np.unique(codes, return_inverse=True)
-        pairs, times = np.unique(terms * n + doc, return_counts=True)
-        term, doc = np.divmod(pairs, max(n, 1))
-        spread = np.bincount(term, minlength=len(names))
-        use = (spread[term] > 1) & (spread[term] <= max(2, n // 10))
-        term, doc, times, df = term[use], doc[use], times[use], spread[term[use]]
-        mean = max(count.mean() if n else 1.0, 1.0)
-        self.weight = np.log(1 + (n - df + 0.5) / (df + 0.5)) * times * (k1 + 1) / (times + k1 * (1 - b + b * count[doc] / mean))
-        self.doc = doc
-        self.first = np.searchsorted(term, np.arange(len(names) + 1))
-        order = np.argsort(doc, kind="stable")
-        self.terms, self.of = term[order], np.searchsorted(doc[order], np.arange(n + 1))
-        self.n = n
+    def __init__(self, words: Terms, weights: np.ndarray):
+        self.n = n = len(words.sizes)
+        doc, self.terms = words.of, words.codes
+        self.of = np.concatenate([[0], np.cumsum(words.sizes)])
+        spread = np.bincount(self.terms, minlength=len(words.names))
+        often = spread > max(2, n // 10)
+        rest = np.flatnonzero(~often[self.terms])
+        rest = rest[np.argsort(self.terms[rest], kind="stable")]
+        self.doc, self.weight = doc[rest], weights[rest]
+        self.first = np.concatenate([[0], np.cumsum(np.where(often, 0, spread))])
 
     def neighbours(self, seed: int, free: np.ndarray, most: int = 16) -> np.ndarray:
         """The free documents most related to `seed`, best first."""
         terms = self.terms[self.of[seed]:self.of[seed + 1]]
-        at, size = self.first[terms], self.first[terms + 1] - self.first[terms]
         if not len(terms):
             return terms
+        at, size = self.first[terms], self.first[terms + 1] - self.first[terms]
         hits = np.repeat(at - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
         score = np.bincount(self.doc[hits], self.weight[hits], self.n) * free
         best = np.argpartition(-score, most)[:most] if self.n > most else np.arange(self.n)
@@ -143,12 +229,12 @@ def arrange(related: Related, lengths: np.ndarray, window: int) -> list[tuple[in
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
     free, pieces = np.ones(len(lengths), bool), []
     sequence, room, turn, queue = 0, window, 0, []
-    seed = -1
+    seed, usual = -1, max(float(lengths.mean()), 1.0) if len(lengths) else 1.0
     for _ in range(len(lengths)):
         while queue and not free[queue[0]]:
             queue.pop(0)
         if not queue and seed >= 0 and room < window:
-            queue = related.neighbours(seed, free).tolist()
+            queue = related.neighbours(seed, free, 16 + int(2 * room / usual)).tolist()
         if queue:
             doc = queue.pop(0)
         else:
@@ -192,31 +278,40 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     every executor can read. A shard takes documents until it holds `shard_bytes` of text.
     """
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-        keys, texts, size = [], [], 0
+    def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(part + ends // shard_bytes), *batch.columns], ["part", "doc_id", "text"])
+            size = int(ends[-1]) if len(ends) else size
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:
+        rows, size = ([], [], []), 0
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for k, t, weights in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
                 t = t.as_py() or b""
-                keys.append(k)
-                texts.append(t)
+                for column, value in zip(rows, (k, t, weights.as_py())):
+                    column.append(value)
                 size += len(t)
                 if size >= shard_bytes:
-                    yield keys, texts
-                    keys, texts, size = [], [], 0
-        if keys:
-            yield keys, texts
+                    yield rows
+                    rows, size = ([], [], []), 0
+        if rows[0]:
+            yield rows
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, sequence = WordTokens(tokenizer), TaskContext.get().partitionId() << 33
-        for keys, texts in shards(batches):
+        for keys, texts, weights in shards(batches):
             tokens.begin()
-            codes, count, ids, lengths = tokens.encode(texts)
-            del texts
+            ids, lengths = tokens.encode(texts)
+            edges = np.cumsum([0, *map(len, texts)])
+            related = Related(Terms(np.frombuffer(b"".join(texts), np.uint8), edges), np.frombuffer(b"".join(weights), "<f2").astype(np.float32))
+            del texts, weights
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             lengths = lengths + 1
             begins = np.cumsum(lengths) - lengths
-            pieces = np.array(arrange(Related(codes, count), lengths, window), np.int64).reshape(-1, 5).T
+            pieces = np.array(arrange(related, lengths, window), np.int64).reshape(-1, 5).T
             doc, start, length, place, offset = pieces
             at = begins[doc] + start
             yield pa.RecordBatch.from_arrays([
@@ -226,4 +321,12 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
             ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(place.max()) + 1
 
-    return docs.select(docs[key].cast("long"), docs[text].cast("string")).mapInArrow(packed, SCHEMA)
+    rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
+    parts = rows.mapInArrow(parted, "part long, doc_id long, text string")
+    counts = parts.select("part", "text").mapInArrow(count_words, "part long, word long, n long")
+    # Words of one document are not sent back: what a part doesn't find counts as one.
+    counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("word"))).where("n > 1")
+    weighed = parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        weigh, "doc_id long, text string, group long, piece long, weights binary")
+    near = weighed.repartition("group", "piece").sortWithinPartitions("group", "piece")
+    return near.select("doc_id", "text", "weights").mapInArrow(packed, SCHEMA)

@@ -102,3 +102,21 @@ def test_packing_holds_every_token_once(spark):
         assert size <= 4096 and size.bit_count() == 1
         assert [at for at, _ in sorted(found)] == np.cumsum([0, *[n for _, n in sorted(found)]])[:-1].tolist()
     assert packing.pack(table(spark, texts).limit(0), path).count() == 0
+
+
+def togetherness(rows, topic):
+    """The share of neighbouring pieces in a sequence whose documents have the same topic."""
+    places = collections.defaultdict(list)
+    for r in rows:
+        places[r.sequence_id].append((r.offset, topic(r.doc_id)))
+    pairs = [a[1] == b[1] for found in places.values() for a, b in zip(sorted(found), sorted(found)[1:])]
+    return sum(pairs) / len(pairs)
+
+
+def test_packing_brings_related_documents_together_from_afar(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Fifty topics in turn, forty texts each, so that texts of one topic stand far apart.
+    texts = [f"{prose(i, 60)} {prose(10 ** 6 + i % 50, 40)}" for i in range(2000)]
+    rows = packing.pack(table(spark, texts).repartition(8), path, window=1024, shard_bytes=40000).collect()
+    assert {r.doc_id for r in rows} == set(range(2000))
+    assert togetherness(rows, lambda i: i % 50) > 0.7
