@@ -198,7 +198,8 @@ def weigh(docs: pa.Table, counts: pa.Table) -> pa.Table:
 class Related:
     """BM25 over the documents of one shard, given their different words and the weights of these in a row.
 
-    Words in over a tenth of the shard's documents are left out.
+    A word in over a tenth of the documents has its weights in a row of `wide`, with a place for
+    every document: adding up such rows is much faster than following long lists.
     """
 
     def __init__(self, words: Terms, weights: np.ndarray):
@@ -206,8 +207,12 @@ class Related:
         doc, self.terms = words.of, words.codes
         self.of = np.concatenate([[0], np.cumsum(words.sizes)])
         spread = np.bincount(self.terms, minlength=len(words.names))
-        often = spread > max(2, n // 10)
-        rest = np.flatnonzero(~often[self.terms])
+        often = spread > max(n // 10, 1)
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.wide = np.zeros((int(often.sum()), n), np.float32)
+        inside = often[self.terms]
+        self.wide[self.row[self.terms[inside]], doc[inside]] = weights[inside]
+        rest = np.flatnonzero(~inside)
         rest = rest[np.argsort(self.terms[rest], kind="stable")]
         self.doc, self.weight = doc[rest], weights[rest]
         self.first = np.concatenate([[0], np.cumsum(np.where(often, 0, spread))])
@@ -219,7 +224,8 @@ class Related:
             return terms
         at, size = self.first[terms], self.first[terms + 1] - self.first[terms]
         hits = np.repeat(at - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
-        score = np.bincount(self.doc[hits], self.weight[hits], self.n) * free
+        rows = self.row[terms]
+        score = (np.bincount(self.doc[hits], self.weight[hits], self.n) + self.wide[rows[rows >= 0]].sum(axis=0)) * free
         best = np.argpartition(-score, most)[:most] if self.n > most else np.arange(self.n)
         best = best[score[best] > 0]
         return best[np.lexsort((best, -score[best]))]

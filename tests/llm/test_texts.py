@@ -120,3 +120,10 @@ def test_packing_brings_related_documents_together_from_afar(spark):
     rows = packing.pack(table(spark, texts).repartition(8), path, window=1024, shard_bytes=40000).collect()
     assert {r.doc_id for r in rows} == set(range(2000))
     assert togetherness(rows, lambda i: i % 50) > 0.7
+
+
+def test_packing_keeps_large_groups_of_copies_together(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(i % 2, 100) for i in range(300)]
+    rows = packing.pack(table(spark, texts).coalesce(1), path, window=1024).collect()
+    assert togetherness(rows, lambda i: i % 2) > 0.8
