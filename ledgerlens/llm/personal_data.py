@@ -5,7 +5,7 @@ phone numbers. A second look undoes disguises: letters borrowed from other scrip
 invisible characters, digits spelled as words, and "name (at) host dot com". The text is
 rewritten piece by piece while remembering where each piece came from, searched again, and
 what is found is mapped back to the original characters. Only finds that owe something to
-a rewritten piece and don't overlap a plain find are added.
+a rewritten piece and reach beyond every plain find are added; blanking covers both.
 
 Offsets count characters (code points) of the original text; the end is exclusive.
 
@@ -123,9 +123,9 @@ def disguised_spans(text: str) -> list[tuple[int, str, int]]:
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All finds (kind, start, end, disguised) by start, then kind."""
     plain = plain_spans(text := text or "")
-    extra, past = [], 0
+    extra = []
     for start, kind, end in disguised_spans(text):
-        if not any(s < end and start < e for s, _, e in plain):
+        if not any(s <= start and end <= e for s, _, e in plain):
             extra.append((start, kind, end))
     every = [(s, k, e, False) for s, k, e in plain] + [(s, k, e, True) for s, k, e in dict.fromkeys(extra)]
     return [(k, s, e, d) for s, k, e, d in sorted(every, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))]

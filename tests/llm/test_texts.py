@@ -24,7 +24,8 @@ from .rows import ODD, prose, table
     ("call +1 (555) 010-9999 now", [("phone", 5, 22, False)]),
     ("jane (at) host dot com", [("email", 0, 22, True)]),
     ("write jane at host dot com today", [("email", 6, 26, True)]),
-    ("jаne@host.com", [("email", 2, 13, False)]),  # the plain find stays, though a Cyrillic letter precedes it
+    ("jаne@host.com", [("email", 0, 13, True), ("email", 2, 13, False)]),  # the second letter is Cyrillic; the plain find stays
+    ("jane@mail.example dot com", [("email", 0, 17, False), ("email", 0, 25, True)]),
     ("сору@host.com", [("email", 0, 13, True)]),  # all four letters are Cyrillic
     ("plus one five five five oh one oh nine nine nine nine", [("phone", 0, 53, True)]),
     ("one nine two dot one six eight dot one dot one", [("ip", 0, 46, True)]),
@@ -34,6 +35,11 @@ def test_finds_plain_and_disguised_identifiers(text, expected):
     assert personal_data.find_spans(text) == expected
 
 
+@pytest.mark.parametrize("text", ["jаne@host.com", "jane@mail.example dot com"])
+def test_blanking_leaves_no_part_of_a_half_disguised_address(text):
+    assert personal_data._redact(f"to {text}, now") == "to [email], now"
+
+
 def test_personal_data_columns_keep_odd_texts(spark):
     docs = table(spark, [*ODD, "I am a@b.com"])
     rows = docs.select("text", personal_data.redacted(F.col("text")).alias("out"), personal_data.spans(F.col("text")).alias("found")).collect()
