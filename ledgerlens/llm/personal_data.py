@@ -43,15 +43,17 @@ NUMBERS = {w: str(i) for i, w in enumerate(("zero", "one", "two", "three", "four
 _NUMBER = "(?:" + "|".join(NUMBERS) + ")"
 #: Where "at" and "dot" stand without brackets, the host must end in one of these to be told from prose.
 _ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+_OPEN, _CLOSE = r"[\[({<]\s*", r"\s*[\])}>]"
+_DOT = rf"(?:\s*{_OPEN}(?:dot|\.){_CLOSE}\s*|\s+dot\s+)"
 DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ -])?(?<![^\W_]){_NUMBER}(?:(?:[ -]|{_DOT}){_NUMBER}){{3,}}(?![^\W_]))"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+    rf"|(?P<at>\s*{_OPEN}(?:at|@){_CLOSE}\s*"
     rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*?{_DOT}(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<letter>[{''.join(map(re.escape, LOOKALIKES))}{INVISIBLE}])", re.I)
 _INSIDE = re.compile(rf"({_DOT})|plus|{_NUMBER}", re.I)
-_HINTS = ("dot", "(at", "[at", "{at", "<at", "( at", "[ at", "(.)", "[.]", "{.}", "(@)", "[@]")
+#: Every disguise in plain letters has the word "dot", one of these, or digits spelled in a row.
+_BRACKETED = re.compile(rf"{_OPEN}(?:at|@|\.){_CLOSE}", re.I)
 _SPELLED = re.compile(rf"{_NUMBER}[ -]{_NUMBER}[ -]{_NUMBER}[ -]{_NUMBER}", re.I)
 
 
@@ -97,7 +99,7 @@ def disguised_spans(text: str) -> list[tuple[int, str, int]]:
     """Identifiers that show only once disguises are undone, at their original places."""
     if text.isascii():
         low = text.lower()
-        if not any(h in low for h in _HINTS) and not _SPELLED.search(low):
+        if "dot" not in low and not _BRACKETED.search(low) and not _SPELLED.search(low):
             return []
     pieces, places, size, past = [], [], 0, 0  # places: (start in the new text, in the old one, rewritten)
     for m in DISGUISE.finditer(text):

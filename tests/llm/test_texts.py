@@ -23,6 +23,9 @@ from .rows import ODD, prose, table
     ("card 4111-1111 1111 1111.", [("card", 5, 24, False)]),
     ("call +1 (555) 010-9999 now", [("phone", 5, 22, False)]),
     ("jane (at) host dot com", [("email", 0, 22, True)]),
+    ("jane [ @ ] example.com", [("email", 0, 22, True)]),
+    ("jane { at } example.com", [("email", 0, 23, True)]),
+    ("jane (  at) example.com", [("email", 0, 23, True)]),
     ("write jane at host dot com today", [("email", 6, 26, True)]),
     ("jаne@host.com", [("email", 0, 13, True), ("email", 2, 13, False)]),  # the second letter is Cyrillic; the plain find stays
     ("jane@mail.example dot com", [("email", 0, 17, False), ("email", 0, 25, True)]),
