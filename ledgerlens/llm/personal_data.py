@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,end:long,disguised:boolean>>"
 
@@ -41,14 +43,16 @@ INVISIBLE = "­​‌‍⁠﻿"
 NUMBERS = {w: str(i) for i, w in enumerate(("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))} | {"oh": "0"}
 
 _NUMBER = "(?:" + "|".join(NUMBERS) + ")"
-#: Where "at" and "dot" stand without brackets, the host must end in one of these to be told from prose.
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es"
+#: Where "at" and "dot" stand without brackets, the host must end in a registered domain to be told from prose.
+_ENDINGS = "|".join(TOP_LEVEL)
+#: "At the dot in" is prose: before endings that are common words, these are no hosts.
+_PROSE = r"(?:the|an?|this|that|each|every|any|one|another|which|my|your|his|her|its|our|their)\s+dot\s+(?:am|as|at|be|by|do|here|how|in|is|it|like|me|my|no|now|one|so|to|you)\b"
 _OPEN, _CLOSE = r"[\[({<]\s*", r"\s*[\])}>]"
 _DOT = rf"(?:\s*{_OPEN}(?:dot|\.){_CLOSE}\s*|\s+dot\s+)"
 DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ -])?(?<![^\W_]){_NUMBER}(?:(?:[ -]|{_DOT}){_NUMBER}){{3,}}(?![^\W_]))"
     rf"|(?P<at>\s*{_OPEN}(?:at|@){_CLOSE}\s*"
-    rf"|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*?{_DOT}(?:{_ENDINGS})\b))"
+    rf"|(?<=[A-Za-z0-9])\s+at\s+(?!{_PROSE})(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*?{_DOT}(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<letter>[{''.join(map(re.escape, LOOKALIKES))}{INVISIBLE}])", re.I)
 _INSIDE = re.compile(rf"({_DOT})|plus|{_NUMBER}", re.I)

@@ -32,7 +32,10 @@ from .rows import ODD, prose, table
     ("сору@host.com", [("email", 0, 13, True)]),  # all four letters are Cyrillic
     ("plus one five five five oh one oh nine nine nine nine", [("phone", 0, 53, True)]),
     ("one nine two dot one six eight dot one dot one", [("ip", 0, 46, True)]),
+    ("anna at firma dot it", [("email", 0, 20, True)]),
+    ("write anna at mail dot firma dot nl now", [("email", 6, 35, True)]),
     ("he looked at the dot on the i", []),
+    ("look at the dot in the middle", []),
 ])
 def test_finds_plain_and_disguised_identifiers(text, expected):
     assert personal_data.find_spans(text) == expected
