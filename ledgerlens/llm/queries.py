@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..plans.context import new_output
 from ..sources.tables import read_table
 from . import (
-    licenses, mixing, packing, personal_data, quality_classifier, quality_rules, repeated_passages, simhash, vector_links, warc,
+    lexical_search, licenses, mixing, packing, personal_data, pieces, quality_classifier, quality_rules, repeated_passages, simhash,
+    vector_codes, vector_links, warc,
 )
 from .common import own_columns, stored
 
@@ -101,3 +102,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.fit(docs, read_table(spark, folder, "labels").where(fold != 0))
     return quality_classifier.score(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of piece tokens, and digests of their ids and of the text that these give back."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = own_columns(read_table(spark, folder, "documents"), "doc_id", "text")
+    found = docs.select("doc_id", pieces.round_trip(F.col("text"), path).alias("found"))
+    return found.select("doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with the error that this brings."""
+    return vector_codes.compress(own_columns(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")).withColumnRenamed("id", "vec_id")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical_search.rank(own_columns(read_table(spark, folder, "documents"), "doc_id", "text"), read_table(spark, folder, "benchmark"))
