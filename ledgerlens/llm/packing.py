@@ -1,13 +1,14 @@
 """Packing documents into fixed-length token sequences, related texts together.
 
-BM25 says how related documents are. Its document counts and mean length come from the whole
-table. Every document is then sent to a group named by a rare word that it shares with at
-least `COMPANY` documents, so related ones meet wherever they stood. Groups are read in shards
-of bounded size. A window starts with a seed document and is filled greedily with the seed's
-best unused neighbours of its shard; the last one is cut where the window ends, and its rest
-seeds the next window. So windows are full, and what lies in one window shares rare words.
-What remains at a shard's end is cut into sequences whose lengths are powers of two, which
-need no padding.
+BM25 says how related documents are. How many documents hold each word is counted over the whole
+table, in a table of `BUCKETS` hashed words whose size never grows, so every task can have it. Each
+document is then sent to a group named by a rare word that it shares with at least `COMPANY`
+documents, so related ones meet wherever they stood. Groups are read in shards of bounded size,
+each with an inverted index of its own. A window starts with a seed document and is filled
+greedily with the seed's best unused neighbours of its shard; the last one is cut where the window
+ends, and its rest seeds the next window. So windows are full, and what lies in one window shares
+rare words. What remains at a shard's end is cut into sequences whose lengths are powers of two,
+which need no padding.
 
 A group of many documents, such as copies, is dealt out in pieces, so that no document or word
 that many rows share can crowd a task. Related documents whose rare words name different
@@ -29,12 +30,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .byte_text import SPREAD, blocks, chained, mixed, runs
+from .byte_text import chained, mixed, runs
 
 WINDOW = 4096
 #: The usual constants of BM25: how soon repeats of a word stop counting, and how much a text's length does.
@@ -43,8 +44,11 @@ K1, B = 1.2, 0.75
 COMPANY = 32
 #: Larger groups are dealt out in pieces of about so many documents.
 PIECE = 128
-#: In tables of word counts, these stand for all documents and for all their words.
-DOCUMENTS, WORDS = 0, 1
+#: Words are counted by a hash of so many bits; two more places count all documents and all words.
+BUCKET_BITS = 20
+BUCKETS = 1 << BUCKET_BITS
+#: Bytes of text whose words are hashed at a time.
+SLICE = 1 << 20
 #: Bytes of words: letters in lower case, digits and all of other scripts; zero parts words.
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 0 for c in range(256)], np.uint8)
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
@@ -63,7 +67,7 @@ class WordTokens:
     #: Marks that Unicode joins with some small Latin letters but not with their capitals.
     JOINING = ("\u0308", "\u030a", "\u030c", "\u0331")
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.limit = limit
@@ -77,6 +81,17 @@ class WordTokens:
         if len(self.codes) > self.limit:
             self._clear()
 
+    def documents(self, texts: list[bytes], end_id: int, size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, each with `end_id` after it, and ids per text; takes about `size` bytes at a time."""
+        part = np.cumsum([0, *map(len, texts)])[:-1] // size
+        ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+            self.begin()
+            found, count = self.encode([texts[i] for i in some])
+            ids.append(np.insert(found, np.cumsum(count), end_id).astype("<u4"))
+            lengths.append(count + 1)
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _whole(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
@@ -119,80 +134,79 @@ class WordTokens:
         return ids, per_text
 
 
-#: Weights are 16-bit floats, in the order of Terms.
-WEIGHED = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("group", pa.int64()), ("piece", pa.int64()), ("weights", pa.binary())])
+def word_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of every word, in order. Works through about `SLICE` bytes at a time."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    found, at = [np.zeros((2, 0), np.int64)], 0
+    while at < len(data):
+        end = at + SLICE
+        while end < len(data) and LOWER[data[end - 1]]:  # never within a word
+            end += 1
+        low = LOWER[data[at:end]]
+        starts, ends = runs(low > 0, np.array([0, len(low)]))
+        size = ends - starts
+        words = chained(low[low > 0], np.cumsum(size) - size, size) >> np.uint64(64 - BUCKET_BITS)
+        found.append(np.stack([starts + at, words.astype(np.int64)]))
+        at = end
+    starts, words = np.concatenate(found, axis=1)
+    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right"), words
 
 
 class Terms:
-    """The different words of texts, by text: hashes, times, words per text `sizes`, and `length` with repeats."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        low, n = LOWER[data], len(offsets) - 1
-        starts, ends = runs(low > 0, offsets)
-        size = ends - starts
-        words = np.maximum(chained(low[low > 0], np.cumsum(size) - size, size), np.uint64(WORDS + 1))
-        names, codes = np.unique(words, return_inverse=True)
-        doc = np.searchsorted(offsets, starts, "right") - 1
-        pairs, self.times = np.unique(doc * max(len(names), 1) + codes, return_counts=True)
-        of, self.codes = np.divmod(pairs, max(len(names), 1))
-        self.names, self.of = names, of
-        self.sizes, self.length = np.bincount(of, minlength=n), np.bincount(doc, minlength=n)
+    """The different words of texts, by text and then bucket, with their `times`; `length` counts all words of each text."""
+
+    def __init__(self, texts: list[bytes]):
+        doc, words = word_buckets(texts)
+        self.length = np.bincount(doc, minlength=len(texts))
+        pairs = np.sort(doc << BUCKET_BITS | words)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        self.doc, self.words = pairs[first] >> BUCKET_BITS, pairs[first] & (BUCKETS - 1)
+        self.times = np.diff(first, append=len(pairs))
+
+    def weights(self, spread: np.ndarray) -> np.ndarray:
+        """BM25 weights, given how many documents hold each word, then how many there are and how many words."""
+        total, words = spread[BUCKETS:]
+        df, length = spread[self.words], self.length[self.doc] * (total / max(words, 1))
+        return np.log1p((total - df + 0.5) / (df + 0.5)) * self.times * (K1 + 1) / (self.times + K1 * (1 - B + B * length))
+
+
+def _texts(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of batches with about `size` bytes of text, and these texts."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(lengths) - lengths) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                rows = batch.slice(a, b - a)
+                yield rows, [t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()]
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of each part hold each word, from (part, text)."""
-    for parts, data, offsets in blocks(batches, 8 << 20):
-        parts = parts.to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
-        for a, b in zip(edges, edges[1:]):
-            terms = Terms(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            word = np.concatenate([np.array([DOCUMENTS, WORDS], np.uint64), terms.names])
-            n = np.concatenate([[b - a, terms.length.sum()], np.bincount(terms.codes, minlength=len(terms.names))])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(word), parts[a])), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["part", "word", "n"])
-
-
-def weigh(docs: pa.Table, counts: pa.Table) -> pa.Table:
-    """The documents of one part with their group, its piece, and the BM25 weight of each of their words."""
-    docs = docs.combine_chunks()
-    known = counts["word"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    known, spread = known[order], counts["n"].to_numpy()[order]
-
-    def found(words: np.ndarray) -> np.ndarray:
-        if not len(known):
-            return np.ones(len(words), np.int64)
-        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        return np.where(known[at] == words, spread[at], 1)
-
-    out = []
-    for batch in docs.to_batches():
-        _, data, offsets = next(blocks(iter([batch.select(["part", "text"])]), 1 << 62))
-        terms = Terms(data, offsets)
-        total, words = found(np.array([DOCUMENTS, WORDS], np.uint64)).tolist()
-        df = found(terms.names)[terms.codes]
-        length = terms.length[terms.of] * (total / max(words, 1))
-        weight = np.log1p((np.maximum(total - df, 0) + 0.5) / (df + 0.5)) * terms.times * (K1 + 1) / (terms.times + K1 * (1 - B + B * length))
-
-        group, size = np.zeros(len(batch), np.uint64), np.full(len(batch), total)
-        some, hashes = np.flatnonzero(terms.sizes), terms.names[terms.codes]
-        if len(some):
-            first = (np.cumsum(terms.sizes) - terms.sizes)[some]
-            # From `COMPANY` documents up the rarest word, else the one that most share; words of one document name no group.
-            rank = np.where(df >= COMPANY, df, np.where(df > 1, (2 << 40) - df, 2 << 40))
-            best = np.minimum.reduceat(rank, first)
-            names = np.where(rank == np.repeat(best, terms.sizes[some]), hashes, np.uint64(2 ** 64 - 1))
-            shared = best < 2 << 40
-            group[some[shared]] = np.minimum.reduceat(names, first)[shared]
-            size[some[shared]] = np.where(best > 1 << 40, (2 << 40) - best, best)[shared]
-        spot = mixed(np.arange(len(batch), dtype=np.uint64) + np.uint64(batch["part"][0].as_py()) * SPREAD)
-        piece = spot % np.maximum(-(-size // PIECE), 1).astype(np.uint64)
-        ends = np.concatenate([[0], np.cumsum(terms.sizes)]) * 2
-        weights = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(weight.astype("<f2"))])
-        out.append(pa.Table.from_arrays(
-            [batch["doc_id"], batch["text"], pa.array(group.view(np.int64)), pa.array(piece.astype(np.int64)), weights.cast(pa.binary())],
-            WEIGHED.names))
-    return pa.concat_tables(out) if out else WEIGHED.empty_table()
+    """How many documents hold each word, then how many there are and how many words, as (place, n)."""
+    spread = np.zeros(BUCKETS + 2, np.int64)
+    for _, texts in _texts(batches):
+        terms = Terms(texts)
+        spread[:BUCKETS] += np.bincount(terms.words, minlength=BUCKETS)
+        spread[BUCKETS:] += len(texts), terms.length.sum()
+    place = np.flatnonzero(spread)
+    yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(spread[place])], ["place", "n"])
+
+
+def group_of(texts: list[bytes], spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word that names each text's group, and how many documents hold it; texts without shared words have -1."""
+    doc, words = word_buckets(texts)
+    df = spread[words]
+    # From `COMPANY` documents up the rarest word, else the one that most share; words of one document name no group.
+    rank = np.where(df >= COMPANY, df, np.where(df > 1, (2 << 40) - df, 2 << 40)) << BUCKET_BITS | words
+    group, size = np.full(len(texts), -1), np.full(len(texts), spread[BUCKETS])
+    if len(doc):
+        first = np.flatnonzero(np.diff(doc, prepend=-1))
+        best = np.minimum.reduceat(rank, first)
+        shared = best >> BUCKET_BITS < 2 << 40
+        group[doc[first[shared]]] = best[shared] & (BUCKETS - 1)
+        size[doc[first[shared]]] = spread[best[shared] & (BUCKETS - 1)]
+    return group, size
 
 
 class Related:
@@ -202,11 +216,12 @@ class Related:
     every document: adding up such rows is much faster than following long lists.
     """
 
-    def __init__(self, words: Terms, weights: np.ndarray):
-        self.n = n = len(words.sizes)
-        doc, self.terms = words.of, words.codes
-        self.of = np.concatenate([[0], np.cumsum(words.sizes)])
-        spread = np.bincount(self.terms, minlength=len(words.names))
+    def __init__(self, terms: Terms, weights: np.ndarray):
+        self.n = n = len(terms.length)
+        held = np.bincount(terms.words, minlength=BUCKETS) > 0
+        doc, self.terms = terms.doc, (np.cumsum(held) - 1)[terms.words]
+        self.of = np.searchsorted(doc, np.arange(n + 1))
+        spread = np.bincount(self.terms, minlength=int(held.sum()))
         often = spread > max(n // 10, 1)
         self.row = np.where(often, np.cumsum(often) - 1, -1)
         self.wide = np.zeros((int(often.sum()), n), np.float32)
@@ -284,55 +299,53 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     every executor can read. A shard takes documents until it holds `shard_bytes` of text.
     """
 
-    def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, size = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(part + ends // shard_bytes), *batch.columns], ["part", "doc_id", "text"])
-            size = int(ends[-1]) if len(ends) else size
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:
-        rows, size = ([], [], []), 0
-        for batch in batches:
-            for k, t, weights in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
-                t = t.as_py() or b""
-                for column, value in zip(rows, (k, t, weights.as_py())):
-                    column.append(value)
-                size += len(t)
-                if size >= shard_bytes:
-                    yield rows
-                    rows, size = ([], [], []), 0
-        if rows[0]:
-            yield rows
+    spark = docs.sparkSession
+    rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
+    counts = rows.select("text").mapInArrow(count_words, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    spread = np.zeros(BUCKETS + 2, np.int64)
+    spread[counts["place"].to_numpy()] = counts["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(spread)
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << 40
+        for batch, texts in _texts(batches):
+            group, size = group_of(texts, shared.value)
+            spot = mixed(np.arange(at, at + len(texts), dtype=np.uint64))
+            piece = spot % np.maximum(-(-size // PIECE), 1).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group), pa.array(piece.astype(np.int64))], ["doc_id", "text", "group", "piece"])
+            at += len(texts)
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+        keys, found, size = [], [], 0
+        for batch, texts in _texts(batches, 1 << 20):
+            keys += batch["doc_id"].to_pylist()
+            found += texts
+            size += sum(map(len, texts))
+            if size >= shard_bytes:
+                yield keys, found
+                keys, found, size = [], [], 0
+        if keys:
+            yield keys, found
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, sequence = WordTokens(tokenizer), TaskContext.get().partitionId() << 33
-        for keys, texts, weights in shards(batches):
-            tokens.begin()
-            ids, lengths = tokens.encode(texts)
-            edges = np.cumsum([0, *map(len, texts)])
-            related = Related(Terms(np.frombuffer(b"".join(texts), np.uint8), edges), np.frombuffer(b"".join(weights), "<f2").astype(np.float32))
-            del texts, weights
-            ends = np.cumsum(lengths)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
-            lengths = lengths + 1
+        for keys, texts in shards(batches):
+            terms = Terms(texts)
+            related = Related(terms, terms.weights(shared.value).astype(np.float32))
+            del terms
+            ids, lengths = tokens.documents(texts, end_id)
             begins = np.cumsum(lengths) - lengths
             pieces = np.array(arrange(related, lengths, window), np.int64).reshape(-1, 5).T
+            del related, texts
             doc, start, length, place, offset = pieces
-            at = begins[doc] + start
-            yield pa.RecordBatch.from_arrays([
-                pa.array([keys[d] for d in doc], pa.int64()), pa.array(start), pa.array(length), pa.array(lengths[doc]),
-                pa.array(sequence + place), pa.array(offset),
-                pa.array([ids[a:a + n].tobytes() for a, n in zip(at, length)], pa.binary()),
-            ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            for a in range(0, len(doc), 1024):
+                b = slice(a, a + 1024)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([keys[d] for d in doc[b]], pa.int64()), pa.array(start[b]), pa.array(length[b]), pa.array(lengths[doc[b]]),
+                    pa.array(sequence + place[b]), pa.array(offset[b]),
+                    pa.array([ids[i:i + n].tobytes() for i, n in zip(begins[doc[b]] + start[b], length[b])], pa.binary()),
+                ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(place.max()) + 1
 
-    rows = docs.select(docs[key].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
-    parts = rows.mapInArrow(parted, "part long, doc_id long, text string")
-    counts = parts.select("part", "text").mapInArrow(count_words, "part long, word long, n long")
-    # Words of one document are not sent back: what a part doesn't find counts as one.
-    counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("word"))).where("n > 1")
-    weighed = parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
-        weigh, "doc_id long, text string, group long, piece long, weights binary")
-    near = weighed.repartition("group", "piece").sortWithinPartitions("group", "piece")
-    return near.select("doc_id", "text", "weights").mapInArrow(packed, SCHEMA)
+    near = rows.mapInArrow(grouped, "doc_id long, text string, group long, piece long").repartition("group", "piece")
+    return near.sortWithinPartitions("group", "piece").select("doc_id", "text").mapInArrow(packed, SCHEMA)
