@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import gc
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -59,41 +61,34 @@ class WordTokens:
 
     For byte-level tokenizers that lower-case, drop white space and cut where letters end.
     A lower-case word of letters goes straight to the tokenizer's model, with any marks that
-    follow it looked up apart; all else takes the full way. Codes stay valid until `begin`
-    finds more than `limit` words and starts anew.
+    follow it looked up apart; all else takes the full way. Beyond `limit` words it starts anew.
     """
 
     WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*)?").fullmatch
     #: Marks that Unicode joins with some small Latin letters but not with their capitals.
     JOINING = ("\u0308", "\u030a", "\u030c", "\u0331")
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.known: dict[bytes, bytes] = {}
         self.limit = limit
-        self._clear()
 
-    def _clear(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def begin(self) -> None:
-        if len(self.codes) > self.limit:
-            self._clear()
-
-    def documents(self, texts: list[bytes], end_id: int, size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, each with `end_id` after it, and ids per text; takes about `size` bytes at a time."""
+    def documents(self, texts: list[bytes], end_id: int, size: int = 1 << 20) -> list[bytes]:
+        """Each text's token ids with `end_id` after them, as little-endian 32-bit numbers; learns words of about `size` bytes at a time."""
+        joining, end = [m.encode() for m in self.JOINING], array("I", [end_id]).tobytes()
         part = np.cumsum([0, *map(len, texts)])[:-1] // size
-        ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        out = []
         for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-            self.begin()
-            found, count = self.encode([texts[i] for i in some])
-            ids.append(np.insert(found, np.cumsum(count), end_id).astype("<u4"))
-            lengths.append(count + 1)
-        return np.concatenate(ids), np.concatenate(lengths)
+            if len(self.known) > self.limit:
+                self.known.clear()
+            words = [(t if any(m in t for m in joining) else t.lower()).split() for t in map(texts.__getitem__, some)]
+            self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+            out += [b"".join(map(self.known.__getitem__, w)) + end for w in words]
+        return out
 
-    def _whole(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
         """Adds new words. The many small lists made here hold no cycles, so looking for those would only cost time."""
@@ -107,31 +102,20 @@ class WordTokens:
 
     def _add(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
-        parts = [self.WORD(t) for t in texts]
-        letters = list({m[1] for m in parts if m and m[1].islower() and is_normalized("NFC", m[1])})
+        parts = [m.groups() if m else (None, None) for m in map(self.WORD, texts)]
+        letters = [w for w in {w for w, _ in parts if w} if w.islower() and is_normalized("NFC", w)]
         accented = [w for w in letters if not w.isascii()]
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(accented)) if accented else [("",)]
         mapped = dict(zip(accented, as_bytes[0][0].split("\u010a")))  # plain letters stand for themselves
-        known = {w: [t.id for t in self.model.tokenize(mapped.get(w, w))] for w in letters}
-        marks = {x: self._whole(x) for x in {m[2] for m in parts if m and m[2]}} | {None: []}
-        ids = [known[m[1]] + marks[m[2]] if m and m[1] in known else self._whole(t) for t, m in zip(texts, parts)]
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and ids per text."""
-        joining = [m.encode() for m in self.JOINING]
-        words = [(t if any(m in t for m in joining) else t.lower()).split() for t in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self.codes)))
-        count = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(count.sum()))
-        sizes = self.sizes[codes]
-        ends = np.cumsum(sizes)
-        starts = (np.cumsum(self.sizes) - self.sizes)[codes]
-        ids = self.ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
-        per_text = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(count)])])
-        return ids, per_text
+        ids = {w: array("I", [t.id for t in self.model.tokenize(mapped.get(w, w))]).tobytes() for w in letters}
+        marks = {x: self._whole(x) for x in {x for _, x in parts if x}} | {None: b""}
+        self.known.update((word, ids[w] + marks[x] if w in ids else self._whole(text)) for word, text, (w, x) in zip(words, texts, parts))
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer at `path` with the words found so far, kept between the tasks of a Python process."""
+    return WordTokens(path)
 
 
 def word_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -328,13 +312,13 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
             yield keys, found
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sequence = WordTokens(tokenizer), TaskContext.get().partitionId() << 33
+        tokens, sequence = word_tokens(tokenizer), TaskContext.get().partitionId() << 33
         for keys, texts in shards(batches):
             terms = Terms(texts)
             related = Related(terms, terms.weights(shared.value).astype(np.float32))
             del terms
-            ids, lengths = tokens.documents(texts, end_id)
-            begins = np.cumsum(lengths) - lengths
+            ids = tokens.documents(texts, end_id)
+            lengths = np.array([len(i) // 4 for i in ids])
             pieces = np.array(arrange(related, lengths, window), np.int64).reshape(-1, 5).T
             del related, texts
             doc, start, length, place, offset = pieces
@@ -343,7 +327,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
                 yield pa.RecordBatch.from_arrays([
                     pa.array([keys[d] for d in doc[b]], pa.int64()), pa.array(start[b]), pa.array(length[b]), pa.array(lengths[doc[b]]),
                     pa.array(sequence + place[b]), pa.array(offset[b]),
-                    pa.array([ids[i:i + n].tobytes() for i, n in zip(begins[doc[b]] + start[b], length[b])], pa.binary()),
+                    pa.array([ids[d][4 * i:4 * (i + n)] for d, i, n in zip(doc[b], start[b], length[b])], pa.binary()),
                 ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(place.max()) + 1
 
