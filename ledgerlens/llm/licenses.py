@@ -43,10 +43,17 @@ FURTHER = {
 }
 TAG = "spdx license identifier"
 #: How freely a licence lets a text be used.
-FREEDOM = {
-    "cc0": 1.0, "unlicense": 1.0, "0bsd": 1.0, "mit": 0.9, "isc": 0.9, "bsd": 0.9, "apache": 0.9, "cc-by": 0.8,
-    "mpl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nc": 0.2, "reserved": 0.0,
-}
+FREEDOM = {name: freedom for freedom, names in {
+    1.0: "cc0 cc-pddc unlicense 0bsd wtfpl pddl mit-0",
+    0.9: "mit isc bsd apache zlib libpng bsl ncsa x11 postgresql psf python php openssl ms-pl unicode w3c upl afl artistic blueoak curl hpnd intel ruby tcl vim",
+    0.8: "cc-by odc-by ofl ftl",
+    0.6: "mpl epl cpl cddl ipl spl apsl ms-rl nposl erlpl",
+    0.5: "lgpl lgpllr cc-by-sa odbl eupl cecill osl gfdl cal sleepycat",
+    0.3: "gpl qpl rpl",
+    0.2: "agpl sspl cc-by-nc cc-by-nc-sa cc-by-nd cc-by-nc-nd polyform-noncommercial",
+    0.1: "busl elastic",
+    0.0: "reserved",
+}.items() for name in names.split()}
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -57,8 +64,8 @@ _BINDS = {"or": 1, "and": 2, "with": 3}
 
 def family(name: str) -> str | None:
     """The known licence that an identifier such as GPL-3.0-or-later belongs to."""
-    name = name.lower()
-    return max((k for k in FREEDOM if name == k or name.startswith(k + "-") or name == k + "+"), key=len, default=None)
+    name = name.lower().rstrip("+")
+    return max((k for k in FREEDOM if name == k or name.startswith(k + "-")), key=len, default=None)
 
 
 def evaluate(expression: str) -> tuple[float, set[str]]:
@@ -110,10 +117,13 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, scores = [], set(), set(), []
-    tagged = False
+    tagged, word, past = False, 0, 0
     for end, (phrase, label) in automaton.iter(line):
         if phrase in NOTICES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            word += line.count(" ", past, start) - line.count(" ", start, past)
+            past = start
+            places.append(word)
             base.add(label)
         if label:
             labels.add(label)

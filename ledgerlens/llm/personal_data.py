@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,6 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,end:long,disguised:boolean>>"
 
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: The end of an address's local part in letters of the Latin, Greek and Cyrillic scripts.
+WIDE_LOCAL = re.compile(r"[A-Za-z0-9._%+\-\u00c0-\u052f]+@")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Looking behind for a digit changes no match, but keeps long digit runs from being tried at every place.
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -51,10 +54,10 @@ _OPEN, _CLOSE = r"[\[({<]\s*", r"\s*[\])}>]"
 _DOT = rf"(?:\s*{_OPEN}(?:dot|\.){_CLOSE}\s*|\s+dot\s+)"
 DISGUISE = re.compile(
     rf"(?P<digits>(?:\bplus[ -])?(?<![^\W_]){_NUMBER}(?:(?:[ -]|{_DOT}){_NUMBER}){{3,}}(?![^\W_]))"
-    rf"|(?P<at>\s*{_OPEN}(?:at|@){_CLOSE}\s*"
+    rf"|(?P<at>(?:(?<!\s)\s+)?{_OPEN}(?:at|@){_CLOSE}\s*"
     rf"|(?<=[A-Za-z0-9])\s+at\s+(?!{_PROSE})(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*?{_DOT}(?:{_ENDINGS})\b))"
     rf"|(?P<dot>(?<=[A-Za-z0-9-]){_DOT}(?=[A-Za-z0-9]))"
-    rf"|(?P<letter>[{''.join(map(re.escape, LOOKALIKES))}{INVISIBLE}])", re.I)
+    rf"|(?P<letter>(?-i:[{''.join(map(re.escape, LOOKALIKES))}{INVISIBLE}]))", re.I)
 _INSIDE = re.compile(rf"({_DOT})|plus|{_NUMBER}", re.I)
 #: Every disguise in plain letters has the word "dot", one of these, or digits spelled in a row.
 _BRACKETED = re.compile(rf"{_OPEN}(?:at|@|\.){_CLOSE}", re.I)
@@ -99,12 +102,27 @@ def _rewritten(m: re.Match) -> str:
     return "@" if m.lastgroup == "at" else "."
 
 
+def _wide_addresses(text: str) -> list[tuple[int, str, int]]:
+    """Addresses with letters beyond ASCII before the at sign."""
+    found, at = [], 0 if text.isascii() else text.find("@") + 1
+    while at:
+        host = HOST.match(text, at - 1)
+        start = at - 1
+        while host and start and WIDE_LOCAL.match(text[start - 1] + "@"):
+            start -= 1
+        if host and not text[start:at].isascii():
+            found.append((start, "email", host.end()))
+        at = text.find("@", at) + 1
+    return found
+
+
 def disguised_spans(text: str) -> list[tuple[int, str, int]]:
     """Identifiers that show only once disguises are undone, at their original places."""
     if text.isascii():
         low = text.lower()
         if "dot" not in low and not _BRACKETED.search(low) and not _SPELLED.search(low):
             return []
+    found = _wide_addresses(text)
     pieces, places, size, past = [], [], 0, 0  # places: (start in the new text, in the old one, rewritten)
     for m in DISGUISE.finditer(text):
         new = _rewritten(m)
@@ -112,11 +130,10 @@ def disguised_spans(text: str) -> list[tuple[int, str, int]]:
         pieces += [text[past:m.start()], new]
         size, past = size + m.start() - past + len(new), m.end()
     if not pieces:
-        return []
+        return found
     places.append((size, past, False))
     pieces.append(text[past:])
     starts = [p[0] for p in places]
-    found = []
     for start, kind, end in plain_spans("".join(pieces)):
         a, b = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         if any(p[2] for p in places[a:b + 1]):
@@ -129,10 +146,8 @@ def disguised_spans(text: str) -> list[tuple[int, str, int]]:
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All finds (kind, start, end, disguised) by start, then kind."""
     plain = plain_spans(text := text or "")
-    extra = []
-    for start, kind, end in disguised_spans(text):
-        if not any(s <= start and end <= e for s, _, e in plain):
-            extra.append((start, kind, end))
+    starts, reach = [s for s, _, _ in plain], [0, *accumulate((e for _, _, e in plain), max)]
+    extra = [(start, kind, end) for start, kind, end in disguised_spans(text) if reach[bisect_right(starts, start)] < end]
     every = [(s, k, e, False) for s, k, e in plain] + [(s, k, e, True) for s, k, e in dict.fromkeys(extra)]
     return [(k, s, e, d) for s, k, e, d in sorted(every, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))]
 

@@ -84,8 +84,10 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it comes back from WARC archives: its full payload's size and digest, and what it repeats."""
     path = new_output(spark, "warc")
     warc.write_archives(own_columns(read_table(spark, folder, "pages"), "page_id", "url", "html"), path)
-    page = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
-    found = stored(warc.captures(warc.read_records(spark, path)).select(
+    page = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).try_cast("long")
+    # Digests and sizes are worked out while reading, so only the metadata's payload is needed further on.
+    records = warc.read_records(spark, path).withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    found = stored(warc.captures(stored(records, "warc-records")).select(
         page.alias("page_id"), "response.id", "response.refers_to", F.col("response.type").alias("record_type"),
         "response.payload_digest", "response.payload_bytes"), "warc-captures")
     first = found.where("record_type = 'response'").select(

@@ -9,8 +9,8 @@ Files are plain or compressed WARC 1.1, written and found by Spark, so any store
 They hold `file_records` records at most, since a file is parsed as a whole.
 
 Odd input: a null payload counts as empty; a null or broken address is written as far as a
-header line allows. Page ids name captures: repeated rows of one id come back as one capture,
-and rows without an id can't be archived and are left out. An empty table gives no captures.
+header line allows. Every row is a capture of its own, also where ids repeat or are missing.
+An empty table gives no captures.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ def base32_sha1(data: Column) -> Column:
     return F.array_join(F.transform(groups, lambda bits: F.concat(*[digit(bits, s) for s in (15, 10, 5, 0)])), "")
 
 
-def record_id(page: Column, kind: str) -> Column:
-    """The same page and kind always give the same id, so records can refer to others unseen."""
-    h = F.md5(F.concat_ws(":", F.lit(kind), page.cast("string")))
+def record_id(row: Column, kind: str) -> Column:
+    """The same row and kind always give the same id, so records can refer to others unseen."""
+    h = F.md5(F.concat_ws(":", F.lit(kind), row.cast("string")))
     parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -60,20 +60,21 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Payloads of `least_bytes` or more that are equal are stored once, with the largest page id.
     """
-    body = F.coalesce("html", F.lit(""))
-    known = stored(pages.where("page_id is not null").select("page_id", F.sha1(body.cast("binary")).alias("digest"), F.octet_length(body).alias("bytes")), "warc-digests")
-    shared = stored(known.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.min("page_id").alias("least"))
-                    .where("first <> least").drop("least"), "warc-shared")
-    again = stored(known.join(shared, "digest").where("page_id <> first").select(F.col("page_id").alias("again"), "first").distinct(), "warc-revisits")
-    rows = pages.where("page_id is not null").join(again, F.col("page_id") == F.col("again"), "left").select(
-        "page_id", "first", body.alias("body"), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("uri"))
+    # Stored, so that a row keeps its number whenever it is read.
+    numbered = stored(pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", F.coalesce("html", F.lit("")).alias("body")), "warc-pages")
+    known = stored(numbered.select("row", "page_id", F.sha1(F.col("body").cast("binary")).alias("digest"), F.octet_length("body").alias("bytes")), "warc-digests")
+    shared = stored(known.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("last"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("digest", F.col("last.row").alias("first")), "warc-shared")
+    again = stored(known.join(shared, "digest").where("row <> first").select(F.col("row").alias("again"), "first"), "warc-revisits")
+    rows = numbered.join(again, F.col("row") == F.col("again"), "left").select(
+        "row", "page_id", "first", "body", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("uri"))
     revisit = F.col("first").isNotNull()
-    response = record_id(F.col("page_id"), "response")
+    response = record_id(F.col("row"), "response")
     target = [("WARC-Target-URI", F.col("uri")), ("WARC-Date", F.lit(date))]
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.octet_length("body").cast("string"), F.lit(END + END))
     host = F.coalesce(F.regexp_extract("uri", r"^\w+://([^/?#]*)", 1), F.lit(""))
     records = F.array(
-        _record("request", [("WARC-Record-ID", record_id(F.col("page_id"), "request")), ("WARC-Concurrent-To", response), *target,
+        _record("request", [("WARC-Record-ID", record_id(F.col("row"), "request")), ("WARC-Concurrent-To", response), *target,
                             ("Content-Type", F.lit("application/http; msgtype=request"))],
                 F.concat(F.lit("GET "), F.coalesce("uri", F.lit("/")), F.lit(f" HTTP/1.1{END}Host: "), host, F.lit(END + END))),
         _record(F.when(revisit, "revisit").otherwise("response"),
@@ -82,9 +83,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
                  ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
                  ("Content-Type", F.lit("application/http; msgtype=response"))],
                 F.concat(head, F.when(revisit, "").otherwise(F.col("body")))),
-        _record("metadata", [("WARC-Record-ID", record_id(F.col("page_id"), "metadata")), ("WARC-Concurrent-To", response), *target,
+        _record("metadata", [("WARC-Record-ID", record_id(F.col("row"), "metadata")), ("WARC-Concurrent-To", response), *target,
                              ("Content-Type", F.lit("application/warc-fields"))],
-                F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(END))),
+                F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(END))),
     )
     (rows.select(F.explode(records).alias("value")).write.option("lineSep", END + END).option("compression", "gzip")
      .option("maxRecordsPerFile", file_records).text(path))

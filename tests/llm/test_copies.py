@@ -72,6 +72,43 @@ def test_shared_passage_is_cut_from_later_texts_only(spark):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_lines_seen_apart_are_no_repeated_passage(spark):
+    lines = [prose(i, 5) for i in range(8)]
+    found = repeated_passages.repeated_passages(table(spark, [*lines, "\n".join(lines), "\n".join([prose(50, 9), *lines])])).collect()
+    assert [(r.doc_id, r.kept_in, r.words) for r in found] == [(9, 8, 40)]
+
+
+def test_repeats_within_a_text_leave_the_first(spark):
+    found = repeated_passages.repeated_passages(table(spark, ["word " * 1000])).collect()
+    assert [r.words for r in found] == [1000 - found[0].start // 5] and 25 <= found[0].start // 5 < 40
+
+
+def test_passages_match_a_plain_search(spark):
+    draw = random.Random(9)
+    shared = [prose(100 + i, 60) for i in range(6)]
+    texts = [" ".join([prose(i, draw.randint(5, 60)), draw.choice(shared), prose(500 + i, 30)]) for i in range(60)]
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        passage = next(p for p in shared if p in text)
+        assert (i in found) == (passage in seen)
+        if i in found:
+            assert found[i].words >= 25 and text[found[i].start:found[i].end] in passage
+        seen.add(passage)
+
+
+def test_equal_vectors_and_other_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.standard_normal(8).tolist(), 1) for i in range(30)]
+    rows += [(100 + i, rows[0][1], 1) for i in range(3000)] + [(5000, [1.0, 2.0, 3.0, 4.0], 1), (5001, [2.0, 4.0, 6.0, 8.0], 1), (None, rows[1][1], 1), (1, rows[1][1], 1)]
+    found = vector_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    by_id = {r.id: r for r in found}
+    assert len(found) == len(rows) and by_id[0].n_links == 3000 and by_id[3099].component_id == 0
+    assert (by_id[5000].n_links, by_id[5001].component_id) == (1, 5000)
+    assert by_id[1].n_links == 2 and by_id[None].component_id == 1
+    assert vector_links.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((40, 16))

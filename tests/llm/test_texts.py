@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import time
 
 import numpy as np
 import pytest
@@ -74,13 +75,41 @@ def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a.org/x y", "<p>one</p>"), (2, None, None), (3, "http://b", "same\r\n\r\nWARC/1.1"), (9, "http://c", "same\r\n\r\nWARC/1.1"), (5, "http://d", "é" * 9000), (5, "http://d", "é" * 9000), (None, "u", "h")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/out", file_records=4)
     rows = warc.captures(warc.read_records(spark, f"{scratch}/out")).collect()
-    by_page = {int(bytes(r.metadata.payload).decode().split(": ")[1]): r for r in rows}
-    assert len(rows) == 5 and sorted(by_page) == [1, 2, 3, 5, 9]
-    assert bytes(by_page[9].response.payload).decode() == "same\r\n\r\nWARC/1.1" and by_page[9].response.type == "response"
-    assert by_page[3].response.type == "revisit" and by_page[3].response.refers_to == by_page[9].response.id
-    assert by_page[3].response.payload_digest == by_page[9].response.payload_digest
-    assert bytes(by_page[5].response.payload).decode() == "é" * 9000 and by_page[2].response.payload_bytes == 0
-    assert by_page[1].request.uri == "http://a.org/x%20y"
+    of = lambda r: bytes(r.metadata.payload).decode().strip().removeprefix("page-id:").strip()
+    by_page = {of(r): r for r in rows}
+    assert sorted(map(of, rows)) == ["", "1", "2", "3", "5", "5", "9"]  # every row comes back, also one without an id
+    assert {(r.response.type, r.response.payload_bytes) for r in rows if of(r) == "5"} == {("response", 18000), ("revisit", 0)}
+    assert bytes(by_page["9"].response.payload).decode() == "same\r\n\r\nWARC/1.1" and by_page["9"].response.type == "response"
+    assert by_page["3"].response.type == "revisit" and by_page["3"].response.refers_to == by_page["9"].response.id
+    assert by_page["3"].response.payload_digest == by_page["9"].response.payload_digest
+    assert by_page["2"].response.payload_bytes == 0 and bytes(by_page[""].response.payload) == b"h"
+    assert by_page["1"].request.uri == "http://a.org/x%20y"
+
+
+def test_archives_of_no_pages(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/out")
+    assert warc.captures(warc.read_records(spark, f"{scratch}/out")).count() == 0
+
+
+# Addresses made up for the test.
+@pytest.mark.parametrize("text", ["\u043c\u043e\u0441\u043a\u0432\u0430@host.com", "josé@host.com"])
+def test_addresses_in_other_letters_are_found_whole(text):
+    assert personal_data.find_spans(text)[0] == ("email", 0, len(text), True)
+
+
+def test_letters_without_a_latin_twin_part_digits():
+    assert not [s for s in personal_data.find_spans("4111\u043c1111\u043c1111\u043c1111") if s[0] == "card"]  # made up
+
+
+@pytest.mark.parametrize("text", [
+    "é" + " " * 3_000_000 + "x at y", "see a.b@c.org é " * 60_000, "under the mit license " * 60_000, "( at ) é " * 60_000,
+    "SPDX-License-Identifier: MIT\n" * 40_000,
+])
+def test_time_grows_with_the_text(text):
+    began = time.monotonic()
+    personal_data.find_spans(text)
+    licenses.scan(text, licenses._automaton())
+    assert time.monotonic() - began < 30
 
 
 def test_mix_meets_weights_without_losing_documents(spark):
