@@ -25,10 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    copies = simhash.near_copies(docs, shingle_words=3, max_distance=2).where("id <> component_id")
-    dropped = stored(copies.select(F.col("id").alias("dropped_id")), "pipeline-copies")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row, that of the smallest id, of each group of near copies.
+
+    Rows are told apart by a number of their own, so one stays of repeated rows and of copies
+    without an id, and different texts under one id stay both.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "pipeline-numbered")
+    found = stored(simhash.near_copies(numbered.select("row", "doc.text"), key="row", shingle_words=3, max_distance=2), "pipeline-copies")
+    ranked = found.join(numbered.select(F.col("row").alias("id"), "doc.doc_id"), "id")
+    kept = ranked.groupBy("component_id").agg(F.min_by("id", F.struct(order, "id")).alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def blank_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
