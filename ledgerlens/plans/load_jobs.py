@@ -17,6 +17,8 @@ from ..sources.tables import read_table
 from . import ingest, refresh, update, windows
 from .anomaly_tables import build_anomalies
 from .context import ledger, new_output
+from .rescoring import StoredAnomalies
+from .versions import VersionedLedger
 
 # Default end of the planning and search ranges.
 PLAN_TO = dt.date(2027, 1, 9)
@@ -159,11 +161,23 @@ def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_and_rescore_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagged table after a refresh: built once from the ledger, then brought up to date from the changed months alone."""
     out = new_output(spark, "refresh-rescore")
     refresher = refresh.LedgerRefresher(spark, f"{out}/payments", f"{out}/state")
     refresher.initialise(ledger(spark, folder))
-    table = refresher.apply(_batches(spark, folder)).table
-    return build_anomalies(table, f"{out}/yearly", f"{out}/flagged").flagged
+    anomalies = StoredAnomalies(spark, f"{out}/anomalies")
+    anomalies.rebuild(refresher.table())
+    run = refresher.apply(_batches(spark, folder))
+    anomalies.refresh(refresher.months(run.months), run.months)
+    return anomalies.flagged()
+
+
+def publish_ledger_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each refresh batch changed; every one is published as a version of the payments table."""
+    versions = VersionedLedger(spark, f"{new_output(spark, 'versions')}/payments")
+    versions.initialise(ledger(spark, folder))
+    versions.publish(_batches(spark, folder))
+    return versions.changes()
 
 
 def flag_changes_after_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
