@@ -27,7 +27,7 @@ def _check_mode(mode: str) -> None:
 
 
 def dimension_summary(payments: DataFrame, dimension: str) -> DataFrame:
-    """Net sum and line count per buyer (null buyers left out) or per category label."""
+    """Net sum and line count per buyer (null buyers left out) or per category label; the grand total has a null label."""
     if dimension == "buyer":
         lines = payments.where(F.col("buyer").isNotNull())
         label = F.col("buyer")
@@ -36,9 +36,11 @@ def dimension_summary(payments: DataFrame, dimension: str) -> DataFrame:
         label = category_label(F.col("category"))
     else:
         raise ValueError(f"unknown dimension {dimension!r}")
-    return lines.groupBy(label.alias("label")).agg(
+    groups = lines.groupBy(label.alias("label")).agg(
         F.sum(amount_of(payments)).alias("net"), F.count(F.lit(1)).alias("row_count")
     )
+    total = groups.agg(F.coalesce(F.sum("net"), F.lit(0.0)).alias("net"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+    return groups.union(total.select(F.lit(None).cast("string").alias("label"), "net", "row_count"))
 
 
 def report_lines(payments: DataFrame, mode: str, selection: str | None = None, year: int | None = None) -> DataFrame:

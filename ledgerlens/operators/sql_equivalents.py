@@ -235,8 +235,20 @@ FROM ledger_lines WHERE buyer IS NOT NULL AND payment_date IS NOT NULL GROUP BY
 """
 
 DIMENSION_SUMMARY_SQL = f"""
-SELECT coalesce(category, '(empty)') AS label, sum({AMOUNT_VALUE}) AS net, count(*) AS row_count
-FROM ledger_lines GROUP BY 1
+WITH g AS (
+  SELECT coalesce(category, '(empty)') AS label, sum({AMOUNT_VALUE}) AS net, count(*) AS row_count
+  FROM ledger_lines GROUP BY 1
+)
+SELECT * FROM g UNION ALL SELECT NULL, coalesce(sum(net), 0), coalesce(CAST(sum(row_count) AS BIGINT), 0) FROM g
+"""
+
+SPENDING_SUMMARIES_SQL = f"""
+WITH v AS (SELECT CAST(year(payment_date) AS INTEGER) AS year, buyer, vendor, category, {AMOUNT_VALUE} AS v FROM ledger_lines)
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(buyer) = 0 THEN 'buyer' END,
+                 CASE WHEN grouping(vendor) = 0 THEN 'vendor' END, CASE WHEN grouping(category) = 0 THEN 'category' END) AS level,
+       year, buyer, vendor, category, count(*) AS row_count, count(v) AS amount_count, coalesce(sum(v), 0) AS net,
+       coalesce(sum(v) FILTER (WHERE v > 0), 0) AS positive, coalesce(sum(v) FILTER (WHERE v < 0), 0) AS negative
+FROM v GROUP BY CUBE (year, buyer, vendor, category)
 """
 
 REPORT_TOTALS_SQL = f"""
@@ -306,6 +318,8 @@ BY_QUERY = {
     "breakdown_all_parents": BREAKDOWN_ALL_PARENTS_SQL,
     "yearly_totals_all_parents": YEARLY_TOTALS_ALL_PARENTS_SQL,
     "dimension_summary": DIMENSION_SUMMARY_SQL,
+    "spending_summaries": SPENDING_SUMMARIES_SQL,
+    "search_saved_names": SEARCH_NAMES_SQL,
     "report_totals": REPORT_TOTALS_SQL,
     "report_grand_total": REPORT_GRAND_TOTAL_SQL,
     "yearly_series": YEARLY_SERIES_SQL,

@@ -17,11 +17,13 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
-from ..operators import review, suppliers
+from ..operators import review, summaries, suppliers
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
 from .context import busiest, ledger, new_output
+from .name_index import save_name_index, search_saved_names
 from .payment_export import export_payments
+from .record_pages import save_record_pages, saved_records_page
 
 # Year used by jobs that demonstrate a year filter.
 DEMO_YEAR = 2024
@@ -155,6 +157,34 @@ def search_names_job(spark: SparkSession, folder: str) -> DataFrame:
     return E.search_names(ledger(spark, folder), "vendor", "ehf", 50)
 
 
+def search_saved_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search through a saved index of all names, built here first."""
+    out = new_output(spark, "name-index")
+    save_name_index(ledger(spark, folder), out)
+    return search_saved_names(spark, out, "vendor", "ehf", 50)
+
+
+def deep_records_page_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A page from the middle of the whole ledger, newest first, out of a copy sorted here once."""
+    out = new_output(spark, "record-pages")
+    save_record_pages(ledger(spark, folder), out)
+    _, info = saved_records_page(spark, out, page=1, page_size=50)
+    return saved_records_page(spark, out, page=max(info.pages // 2, 1), page_size=50)[0]
+
+
+def spending_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals at all grouping levels, saved once; the screens' figures are answered from them and written beside them."""
+    payments, out = ledger(spark, folder), new_output(spark, "spending-summaries")
+    summaries.save_summary(payments, f"{out}/summary")
+    saved = summaries.read_summary(spark, f"{out}/summary")
+    buyer = saved.where("folder = 'buyer' and buyer is not null").orderBy(F.desc("row_count"), "buyer").select("buyer").first()
+    buyer = buyer and buyer.buyer
+    summaries.totals(saved, DEMO_YEAR, buyer).write.parquet(f"{out}/totals")
+    summaries.facet_counts(saved, DEMO_YEAR, buyer).write.parquet(f"{out}/facet-counts")
+    summaries.report_totals(saved, "by_buyer", buyer).write.parquet(f"{out}/report-totals")
+    return saved.drop("folder")
+
+
 def facet_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = E.facet_counts(ledger(spark, folder))
     return E.facet_labels(counts, read_table(spark, folder, "name_fixes"))

@@ -10,7 +10,7 @@ from ..schema import EXPORT_HEADERS, LEDGER_COLUMNS
 
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 #: What an unquoted empty field reads as before it becomes null. As no text holds this character, none is mistaken for null.
-_MISSING = "\ufdd0"
+MISSING = "\ufdd0"
 
 
 def export_payments(lines: DataFrame, path: str, file_lines: int = 1_000_000) -> DataFrame:
@@ -28,4 +28,4 @@ def export_payments(lines: DataFrame, path: str, file_lines: int = 1_000_000) ->
 
 def read_exported(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The lines of files written by `export_payments`."""
-    return spark.read.options(**_FORMAT, multiLine=True, nullValue=_MISSING, emptyValue="").schema(schema).csv(path)
+    return spark.read.options(**_FORMAT, multiLine=True, nullValue=MISSING, emptyValue="").schema(schema).csv(path)
