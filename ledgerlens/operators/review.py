@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import amount_of, payment_year
 from ..schema import SERIES_KEYS
 from .anomalies import series_years
+from .common import with_positions
 
 
 def explain_anomalies(payments: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -17,6 +18,9 @@ def explain_anomalies(payments: DataFrame, flagged: DataFrame) -> DataFrame:
 
     A line adds its amount to the change if it is of the flagged year and takes it away if of
     the earlier one; unreadable amounts contribute 0. So a flag's contributions sum to its change.
+
+    All lines are sorted together over ranges, and a flag's lines are numbered from its first
+    one on, so a flag of very many lines is spread over tasks.
     """
     by_year = Window.partitionBy(*SERIES_KEYS).orderBy("year")
     observed = series_years(payments).select("year", *SERIES_KEYS, F.lag("year").over(by_year).alias("prior_year"))
@@ -29,9 +33,12 @@ def explain_anomalies(payments: DataFrame, flagged: DataFrame) -> DataFrame:
                             amount_of(payments).alias("amount"))
     joined = lines.join(flags, [*SERIES_KEYS, "line_year"]).withColumn("contribution", F.coalesce(F.col("amount") * F.col("sign"), F.lit(0.0)))
     strongest = F.when(F.col("direction") == "increase", -F.col("contribution")).otherwise(F.col("contribution"))
-    order = Window.partitionBy("year", *SERIES_KEYS).orderBy(strongest, *[F.col(c).asc_nulls_last() for c in ("payment_date", "invoice_no", "amount")])
-    return joined.select(
-        "year", *SERIES_KEYS, F.row_number().over(order).cast("long").alias("position"), "payment_date", "invoice_no", "amount",
+    flag = ["year", *SERIES_KEYS]
+    order = [*flag, "strength", *[F.col(c).asc_nulls_last() for c in ("payment_date", "invoice_no", "amount")]]
+    numbered = with_positions(joined.withColumn("strength", strongest), [F.col(c) if isinstance(c, str) else c for c in order], "place")
+    first = numbered.groupBy(*flag).agg(F.min("place").alias("first"))
+    return numbered.join(first, flag).select(
+        *flag, (F.col("place") - F.col("first") + 1).alias("position"), "payment_date", "invoice_no", "amount",
         "contribution", (F.col("contribution") / F.col("yoy_real_change")).alias("share"),
     )
 
