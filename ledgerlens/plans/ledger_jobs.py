@@ -17,10 +17,10 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
-from ..operators import review, summaries, suppliers
+from ..operators import audits, review, summaries, suppliers
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
-from .context import busiest, ledger, new_output
+from .context import busiest, ledger, new_output, stored
 from .name_index import save_name_index, search_saved_names
 from .payment_export import export_payments
 from .record_pages import save_record_pages, saved_records_page
@@ -310,6 +310,36 @@ def double_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.double_payments(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor")))
 
 
+# -- audits ------------------------------------------------------------------------
+
+
+def _with_unified_pairs(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
+    return suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor"))
+
+
+def split_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = _unified_names(spark, folder, new_output(spark, "split-purchases"))
+    return audits.split_purchases(_with_unified_pairs(spark, folder, names))
+
+
+def reporting_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = _unified_names(spark, folder, new_output(spark, "reporting-gaps"))
+    return audits.reporting_gaps(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer",)))
+
+
+def audit_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All spending checks summed up per buyer; each check's findings are written as a table of their own.
+
+    Anomalies are flagged under the stored names and then counted under the unified ones.
+    """
+    names = _unified_names(spark, folder, new_output(spark, "audit"))
+    payments = stored(_with_unified_pairs(spark, folder, names), "audit-payments")
+    flags = suppliers.with_unified_names(_flags(spark, folder), names, ("buyer",))
+    return audits.findings_by_buyer(
+        stored(suppliers.double_payments(payments), "audit-double-payments"), stored(audits.split_purchases(payments), "audit-split-purchases"),
+        stored(flags, "audit-anomalies"), stored(audits.reporting_gaps(payments), "audit-reporting-gaps"))
+
+
 # -- screens -----------------------------------------------------------------------
 
 
