@@ -9,6 +9,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ from ..operators import anomalies as A
 from ..operators import drilldown as D
 from ..operators import explore as E
 from ..operators import reports as R
-from ..operators import audits, review, summaries, suppliers
+from ..operators import audits, forecasts, review, similar_names, summaries, suppliers
 from ..sources.tables import read_table
 from .anomaly_tables import build_anomalies, export_anomalies, export_drill_records
 from .context import busiest, ledger, new_output, stored
 from .name_index import save_name_index, search_saved_names
 from .payment_export import export_payments
 from .record_pages import save_record_pages, saved_records_page
+from .windows import latest_payment_date
 
 # Year used by jobs that demonstrate a year filter.
 DEMO_YEAR = 2024
@@ -310,6 +313,11 @@ def double_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.double_payments(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor")))
 
 
+def similar_vendors_job(spark: SparkSession, folder: str) -> DataFrame:
+    names = _unified_names(spark, folder, new_output(spark, "similar-vendors"))
+    return similar_names.similar_vendors(suppliers.with_unified_names(ledger(spark, folder), names, ("buyer", "vendor")), names)
+
+
 # -- audits ------------------------------------------------------------------------
 
 
@@ -340,6 +348,16 @@ def audit_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
         stored(flags, "audit-anomalies"), stored(audits.reporting_gaps(payments), "audit-reporting-gaps"))
 
 
+def year_end_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's forecast as of the newest date; the errors on the three years before are written beside it."""
+    out = new_output(spark, "forecast")
+    payments = suppliers.with_unified_names(ledger(spark, folder), _unified_names(spark, folder, out), ("buyer",))
+    as_of = latest_payment_date(ledger(spark, folder)).first()["latest"] or dt.date.today()
+    to_date = stored(forecasts.spending_to_date(payments, as_of, forecasts.LEARNED_YEARS + 4), "spending-to-date")
+    forecasts.past_errors(to_date, as_of).write.parquet(f"{out}/past_errors")
+    return forecasts.year_end_forecast(to_date, as_of)
+
+
 # -- screens -----------------------------------------------------------------------
 
 

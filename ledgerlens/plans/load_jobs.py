@@ -18,6 +18,7 @@ from . import ingest, refresh, update, windows
 from .anomaly_tables import build_anomalies
 from .context import ledger, new_output
 from .rescoring import StoredAnomalies
+from .source_ids import source_id_names
 from .versions import VersionedLedger
 
 # Default end of the planning and search ranges.
@@ -118,6 +119,10 @@ def pending_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     return windows.pending_windows(read_table(spark, folder, "load_requests"), _files(spark, folder))
 
 
+def source_id_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    return source_id_names(read_table(spark, folder, "load_requests"), _files(spark, folder))
+
+
 def earliest_period_job(spark: SparkSession, folder: str) -> DataFrame:
     return windows.earliest_period(ledger(spark, folder), SEARCH_FROM, PLAN_TO)
 
