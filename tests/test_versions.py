@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import random
 
 import pytest
@@ -17,7 +18,7 @@ from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerlens.sources.tables import read_table
 
 from .rows import assert_same_rows
-from .test_refresh import BATCH_SCHEMA, BATCHES, LEDGER, replay
+from .test_refresh import BATCH_SCHEMA, BATCHES, LEDGER, D, T, replay
 
 
 def lines(df):
@@ -54,6 +55,51 @@ def test_a_stop_leaves_the_last_version(spark, scratch, monkeypatch):
     assert lines(versions.table()) == replay(LEDGER, BATCHES)[0]
 
 
+def made_up_batches(draw, ids):
+    """Batches with short, often overlapping windows and lines of few different values, made up for these tests."""
+    found = []
+    for i in ids:
+        start, landed = D(2021, 1, 1) + dt.timedelta(draw.randint(0, 80)), T(2021, 6, 1) + dt.timedelta(draw.randint(0, 20))
+        window = (i, start, start + dt.timedelta(draw.randint(0, 40)), landed)
+        found += [(*window, start + dt.timedelta(draw.randint(-1, 41)), "B", None, "C", str(draw.randint(1, 2)), "5") for _ in range(12)]
+    return found
+
+
+def test_late_batches_leave_newer_days_alone_in_every_version(spark, scratch):
+    draw = random.Random(4)
+    first, second = made_up_batches(draw, range(8)), made_up_batches(draw, range(8, 16))
+    versions = VersionedLedger(spark, f"{scratch}/payments")
+    versions.initialise(spark.createDataFrame(LEDGER, LEDGER_SCHEMA))
+    assert versions.publish(spark.createDataFrame(first, BATCH_SCHEMA)) == [*range(1, 9)]
+    assert versions.publish(spark.createDataFrame(first + second, BATCH_SCHEMA)) == [*range(9, 17)]
+    landed = lambda rows: [b for _, b in sorted({(r[3], r[0]) for r in rows})]
+    order, copies = landed(first) + landed(second), collections.Counter(LEDGER)
+    changes = versions.changes().collect()
+    for n in range(17):
+        for c in changes:
+            if c.version == n:
+                copies[tuple(c)[2:8]] += c.copies_change
+        assert +copies == replay(LEDGER, [b for b in first + second if b[0] in order[:n]])[0]
+    for n in (5, 12, 16):
+        assert lines(versions.table(n)) == replay(LEDGER, [b for b in first + second if b[0] in order[:n]])[0]
+
+
+def test_many_batches_take_no_more_jobs_than_few(spark, scratch):
+    def jobs(count):
+        versions, group = VersionedLedger(spark, f"{scratch}/{count}"), f"{scratch}-{count}"
+        versions.initialise(spark.createDataFrame(LEDGER, LEDGER_SCHEMA))
+        batches = spark.createDataFrame(made_up_batches(random.Random(1), range(count)), BATCH_SCHEMA)
+        spark.sparkContext.setJobGroup(group, "")
+        try:
+            assert len(versions.publish(batches)) == count
+            versions.changes().collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(24) <= jobs(4) + 4
+
+
 def test_an_empty_ledger_has_versions(spark, scratch):
     versions = VersionedLedger(spark, f"{scratch}/payments")
     versions.initialise(spark.createDataFrame([], LEDGER_SCHEMA))
