@@ -21,7 +21,7 @@ Repeated rows and null ids are packed row by row. An empty table gives no pieces
 from __future__ import annotations
 
 import gc
-import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -56,15 +56,20 @@ LOWER = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <=
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
+def _bytes(values: pa.Array) -> list[bytes]:
+    """The values of a text or binary column without nulls; much faster than `to_pylist`."""
+    return values.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 class WordTokens:
-    """Token ids of texts, finding those of each different word once.
+    """Token ids of texts, finding those of each different word once, whatever marks follow it.
 
     For byte-level tokenizers that lower-case, drop white space and cut where letters end.
-    A lower-case word of letters goes straight to the tokenizer's model, with any marks that
-    follow it looked up apart; all else takes the full way. Beyond `limit` words it starts anew.
+    A lower-case word of letters goes straight to the tokenizer's model; all else takes the
+    full way. Beyond `limit` words it starts anew.
     """
 
-    WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*)?").fullmatch
+    MARKS = string.punctuation.encode()
     #: Marks that Unicode joins with some small Latin letters but not with their capitals.
     JOINING = ("\u0308", "\u030a", "\u030c", "\u0331")
 
@@ -74,19 +79,36 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
         self.limit = limit
 
-    def documents(self, texts: list[bytes], end_id: int, size: int = 1 << 20) -> list[bytes]:
-        """Each text's token ids with `end_id` after them, as little-endian 32-bit numbers; learns words of about `size` bytes at a time."""
+    def documents(self, texts: list[bytes], end_id: int, size: int = 16 << 20) -> list[bytes]:
+        """Each text's token ids with `end_id` after them, as little-endian 32-bit numbers; works through about `size` bytes at a time."""
         joining, end = [m.encode() for m in self.JOINING], array("I", [end_id]).tobytes()
         part = np.cumsum([0, *map(len, texts)])[:-1] // size
         out = []
         for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-            if len(self.known) > self.limit:
-                self.known.clear()
-            words = [(t if any(m in t for m in joining) else t.lower()).split() for t in map(texts.__getitem__, some)]
-            self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
-            out += [b"".join(map(self.known.__getitem__, w)) + end for w in words]
+            lower = [t if any(m in t for m in joining) else t.lower() for t in map(texts.__getitem__, some)]
+            words = pc.ascii_split_whitespace(pa.array(lower, pa.binary()).view(pa.string()))
+            coded = words.values.dictionary_encode()
+            ids = pa.array(self._words(_bytes(coded.dictionary)), pa.binary())
+            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+            out += [i + end for i in _bytes(joined)]
         return out
 
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of different words."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        stems = list(map(self._stem, words))
+        marks = [w[len(s):] for w, s in zip(words, stems)]
+        self._learn(list({w for w in chain(stems, marks) if w not in self.known}))
+        return [self.known[s] + self.known[m] if m else self.known[s] for s, m in zip(stems, marks)]
+
+    def _stem(self, word: bytes) -> bytes:
+        """The word without the marks at its end, if a letter or digit stands before them: there the tokenizer always cuts."""
+        stem = word.rstrip(self.MARKS)
+        if len(stem) == len(word) or stem[-1:].isalnum() or stem.decode("utf-8", "replace").lower()[-1:].isalpha():
+            return stem
+        return word
+
     def _whole(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
@@ -102,14 +124,13 @@ class WordTokens:
 
     def _add(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
-        parts = [m.groups() if m else (None, None) for m in map(self.WORD, texts)]
-        letters = [w for w in {w for w, _ in parts if w} if w.islower() and is_normalized("NFC", w)]
-        accented = [w for w in letters if not w.isascii()]
+        letters = [t.isalpha() and t.islower() and is_normalized("NFC", t) for t in texts]
+        accented = [t for t, plain in zip(texts, letters) if plain and not t.isascii()]
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(accented)) if accented else [("",)]
         mapped = dict(zip(accented, as_bytes[0][0].split("\u010a")))  # plain letters stand for themselves
-        ids = {w: array("I", [t.id for t in self.model.tokenize(mapped.get(w, w))]).tobytes() for w in letters}
-        marks = {x: self._whole(x) for x in {x for _, x in parts if x}} | {None: b""}
-        self.known.update((word, ids[w] + marks[x] if w in ids else self._whole(text)) for word, text, (w, x) in zip(words, texts, parts))
+        self.known.update(
+            (word, array("I", [i.id for i in self.model.tokenize(mapped.get(text, text))]).tobytes() if plain else self._whole(text))
+            for word, text, plain in zip(words, texts, letters))
 
 
 @lru_cache(1)

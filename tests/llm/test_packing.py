@@ -63,6 +63,15 @@ def test_best_neighbours_share_a_sequence(spark):
     assert together > 0.3, together  # a sequence holds a quarter of a topic; in an order without meaning it would be a seventieth
 
 
+def test_words_with_marks_give_the_tokenizers_ids():
+    texts = ["12 m² and x½,", "é”, aⅷ!", "İ! Å. ß?", "can't!' 'tis''", "word, word. word!?", "", " \x1c a\x00, "]
+    tokens = packing.WordTokens(PATH)
+    found = tokens.documents([t.encode() for t in texts], 2)
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == [
+        [*tokens.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert b"word" in tokens.known and b"word," not in tokens.known  # found once, whatever follows it
+
+
 def test_words_are_cut_alike_in_slices(monkeypatch):
     texts = [(t or "").encode() for t in [*ODD, *topical(2, 20), "x" * 5000]]
     whole = packing.word_buckets(texts)
