@@ -20,6 +20,7 @@ Repeated rows and null ids are packed row by row. An empty table gives no pieces
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import string
 from array import array
@@ -56,6 +57,14 @@ LOWER = np.array([c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <=
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
+def release_memory() -> None:
+    """Gives back memory that Arrow and the C library keep for later use, so that other work on the same machine has it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def _bytes(values: pa.Array) -> list[bytes]:
     """The values of a text or binary column without nulls; much faster than `to_pylist`."""
     return values.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
@@ -194,6 +203,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(texts)
         spread[:BUCKETS] += np.bincount(terms.words, minlength=BUCKETS)
         spread[BUCKETS:] += len(texts), terms.length.sum()
+    release_memory()
     place = np.flatnonzero(spread)
     yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(spread[place])], ["place", "n"])
 
@@ -351,6 +361,8 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
                     pa.array([ids[d][4 * i:4 * (i + n)] for d, i, n in zip(doc[b], start[b], length[b])], pa.binary()),
                 ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += int(place.max()) + 1
+            del ids
+            release_memory()
 
     near = rows.mapInArrow(grouped, "doc_id long, text string, group long, piece long").repartition("group", "piece")
     return near.sortWithinPartitions("group", "piece").select("doc_id", "text").mapInArrow(packed, SCHEMA)

@@ -78,3 +78,15 @@ def test_words_are_cut_alike_in_slices(monkeypatch):
     monkeypatch.setattr(packing, "SLICE", 100)
     for a, b in zip(whole, packing.word_buckets(texts)):
         assert (a == b).all()
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    blocks = [np.ones(12_000) for _ in range(2000)]  # about 190 MB
+    full, last = held(), blocks[-1]  # the last one keeps the rest from being given back by itself
+    del blocks
+    packing.release_memory()
+    assert full - held() > 100 and last.all()
